@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import reports
+from shoplake.plans import carts, catalog, orders, reports
 from shoplake.sources.tables import Store
 
 
@@ -89,3 +89,92 @@ def recent_activity(spark: SparkSession, path: str) -> DataFrame:
 
 def low_stock(spark: SparkSession, path: str) -> DataFrame:
     return reports.low_stock(_store(spark, path))
+
+
+# Catalog -------------------------------------------------------------------
+
+# The storefront search the catalog jobs reproduce: tea products mentioning
+# "ka", priced 2 to 40, most expensive first, second page of twelve.
+SEARCH = dict(category="teas", search="ka", min_price="2.00", max_price="40.00")
+
+
+def search_products(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.search_products(_store(spark, path), **SEARCH, sort_by="price",
+                                   sort_dir="desc", page_no=2, limit=12)
+
+
+def page_info(spark: SparkSession, path: str) -> DataFrame:
+    store = _store(spark, path)
+    return catalog.page_info(catalog.filtered_products(store, **SEARCH), page_no=2, limit=12)
+
+
+def product_documents(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.product_documents(_store(spark, path))
+
+
+def featured_products(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.featured_products(_store(spark, path))
+
+
+def product_detail(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.product_detail(_store(spark, path), viewer_id=3)
+
+
+def latest_reviews(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.latest_reviews(_store(spark, path))
+
+
+def category_counts(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.category_counts(_store(spark, path))
+
+
+def category_products(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.category_products(_store(spark, path))
+
+
+# Orders and customers ------------------------------------------------------
+
+def user_orders(spark: SparkSession, path: str) -> DataFrame:
+    return orders.user_orders(_store(spark, path))
+
+
+def order_detail(spark: SparkSession, path: str) -> DataFrame:
+    return orders.order_detail(_store(spark, path))
+
+
+def search_orders(spark: SparkSession, path: str) -> DataFrame:
+    return orders.search_orders(_store(spark, path), status="shipped", search="example.net")
+
+
+def customer_spend(spark: SparkSession, path: str) -> DataFrame:
+    return orders.customer_spend(_store(spark, path), search="ka", role="customer")
+
+
+def customer_detail(spark: SparkSession, path: str) -> DataFrame:
+    return orders.customer_detail(_store(spark, path))
+
+
+def user_profiles(spark: SparkSession, path: str) -> DataFrame:
+    return orders.user_profiles(_store(spark, path))
+
+
+def order_confirmations(spark: SparkSession, path: str) -> DataFrame:
+    return orders.order_confirmations(_store(spark, path))
+
+
+# Carts and wishlists -------------------------------------------------------
+
+def cart_lines(spark: SparkSession, path: str) -> DataFrame:
+    return carts.cart_lines(_store(spark, path))
+
+
+def cart_totals(spark: SparkSession, path: str) -> DataFrame:
+    return carts.cart_totals(_store(spark, path))
+
+
+def wishlist_items(spark: SparkSession, path: str) -> DataFrame:
+    return carts.wishlist_items(_store(spark, path))
+
+
+def wishlist_flags(spark: SparkSession, path: str) -> DataFrame:
+    return carts.wishlist_flags(_store(spark, path))

@@ -49,3 +49,8 @@ def latest_value_map(rows: DataFrame, key: str, map_key: Column, map_value: Colu
     return latest.groupBy(key).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("_mk", "_mv")))).alias(alias)
     )
+
+
+def newest_first_key(ts: Column) -> Column:
+    """An ascending sort key that orders timestamps newest first, nulls last."""
+    return F.coalesce(-F.unix_micros(ts.cast("timestamp")), F.lit(9223372036854775807))

@@ -24,6 +24,8 @@ def duck(path: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f") if v == v.to_integral() else str(v.normalize())
     if isinstance(v, float):
