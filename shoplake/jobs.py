@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.plans import carts, catalog, orders, reports
+from shoplake.plans.changes import carts as cart_changes
+from shoplake.plans.changes import catalog as catalog_changes
+from shoplake.plans.changes import content
+from shoplake.plans.changes import orders as order_changes
+from shoplake.plans.changes import products as product_changes
+from shoplake.plans.changes import users as user_changes
 from shoplake.sources.tables import Store
 
 
@@ -178,3 +184,150 @@ def wishlist_items(spark: SparkSession, path: str) -> DataFrame:
 
 def wishlist_flags(spark: SparkSession, path: str) -> DataFrame:
     return carts.wishlist_flags(_store(spark, path))
+
+
+
+# Changes driven by the request log -------------------------------------------
+
+def create_products(spark: SparkSession, path: str) -> DataFrame:
+    return product_changes.create_products(_store(spark, path)).outcomes
+
+
+def explode_product_children(spark: SparkSession, path: str) -> DataFrame:
+    return product_changes.explode_product_children(_store(spark, path))
+
+
+def patch_products(spark: SparkSession, path: str) -> DataFrame:
+    return product_changes.patch_products(_store(spark, path)).outcomes
+
+
+def replace_product_children(spark: SparkSession, path: str) -> DataFrame:
+    return product_changes.replace_product_children(_store(spark, path)).outcomes
+
+
+def deactivate_products(spark: SparkSession, path: str) -> DataFrame:
+    return product_changes.deactivate_products(_store(spark, path)).outcomes
+
+
+def add_reviews(spark: SparkSession, path: str) -> DataFrame:
+    return product_changes.add_reviews(_store(spark, path)).outcomes
+
+
+def refresh_ratings(spark: SparkSession, path: str) -> DataFrame:
+    return product_changes.refresh_ratings(_store(spark, path)).outcomes
+
+
+def create_categories(spark: SparkSession, path: str) -> DataFrame:
+    return catalog_changes.create_categories(_store(spark, path)).outcomes
+
+
+def patch_categories(spark: SparkSession, path: str) -> DataFrame:
+    return catalog_changes.patch_categories(_store(spark, path)).outcomes
+
+
+def deactivate_categories(spark: SparkSession, path: str) -> DataFrame:
+    return catalog_changes.deactivate_categories(_store(spark, path)).outcomes
+
+
+def checkout_orders(spark: SparkSession, path: str) -> DataFrame:
+    return order_changes.checkout_orders(_store(spark, path))
+
+
+def place_orders(spark: SparkSession, path: str) -> DataFrame:
+    return order_changes.place_orders(_store(spark, path))
+
+
+def decrement_stock(spark: SparkSession, path: str) -> DataFrame:
+    return order_changes.decrement_stock(_store(spark, path))
+
+
+def set_order_status(spark: SparkSession, path: str) -> DataFrame:
+    return order_changes.set_order_status(_store(spark, path)).outcomes
+
+
+def cancel_orders(spark: SparkSession, path: str) -> DataFrame:
+    return order_changes.cancel_orders(_store(spark, path)).outcomes
+
+
+def resolve_cart_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return cart_changes.resolve_cart_sessions(_store(spark, path)).outcomes
+
+
+def add_to_cart(spark: SparkSession, path: str) -> DataFrame:
+    return cart_changes.add_to_cart(_store(spark, path)).outcomes
+
+
+def set_cart_quantity(spark: SparkSession, path: str) -> DataFrame:
+    return cart_changes.set_cart_quantity(_store(spark, path)).outcomes
+
+
+def remove_cart_items(spark: SparkSession, path: str) -> DataFrame:
+    return cart_changes.remove_cart_items(_store(spark, path)).outcomes
+
+
+def clear_carts(spark: SparkSession, path: str) -> DataFrame:
+    return cart_changes.clear_carts(_store(spark, path)).outcomes
+
+
+def merge_carts(spark: SparkSession, path: str) -> DataFrame:
+    return cart_changes.merge_carts(_store(spark, path)).outcomes
+
+
+def add_to_wishlist(spark: SparkSession, path: str) -> DataFrame:
+    return cart_changes.add_to_wishlist(_store(spark, path)).outcomes
+
+
+def remove_from_wishlist(spark: SparkSession, path: str) -> DataFrame:
+    return cart_changes.remove_from_wishlist(_store(spark, path)).outcomes
+
+
+def register_users(spark: SparkSession, path: str) -> DataFrame:
+    return user_changes.register_users(_store(spark, path)).outcomes
+
+
+def patch_profiles(spark: SparkSession, path: str) -> DataFrame:
+    return user_changes.patch_profiles(_store(spark, path)).outcomes
+
+
+def set_user_status(spark: SparkSession, path: str) -> DataFrame:
+    return user_changes.set_user_status(_store(spark, path)).outcomes
+
+
+def create_blogs(spark: SparkSession, path: str) -> DataFrame:
+    return content.create_blogs(_store(spark, path))
+
+
+def sync_blog_tags(spark: SparkSession, path: str) -> DataFrame:
+    return content.sync_blog_tags(_store(spark, path))
+
+
+def patch_blogs(spark: SparkSession, path: str) -> DataFrame:
+    return content.patch_blogs(_store(spark, path))
+
+
+def delete_blogs(spark: SparkSession, path: str) -> DataFrame:
+    return content.delete_blogs(_store(spark, path))
+
+
+def subscribe_emails(spark: SparkSession, path: str) -> DataFrame:
+    return content.subscribe_emails(_store(spark, path)).outcomes
+
+
+def submit_contacts(spark: SparkSession, path: str) -> DataFrame:
+    return content.submit_contacts(_store(spark, path)).outcomes
+
+
+def blog_feed(spark: SparkSession, path: str) -> DataFrame:
+    return content.blog_feed(_store(spark, path))
+
+
+def blogs_with_tags(spark: SparkSession, path: str) -> DataFrame:
+    return content.blogs_with_tags(_store(spark, path))
+
+
+def subscriber_list(spark: SparkSession, path: str) -> DataFrame:
+    return content.subscriber_list(_store(spark, path))
+
+
+def contact_inbox(spark: SparkSession, path: str) -> DataFrame:
+    return content.contact_inbox(_store(spark, path))

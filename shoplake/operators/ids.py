@@ -20,11 +20,13 @@ def next_id(table: DataFrame, id_col: str = "id") -> DataFrame:
 
 
 def assign_ids(rows: DataFrame, order_col: str, base: DataFrame | int,
-               id_col: str = "id", width: int = BUCKET_WIDTH) -> DataFrame:
+               id_col: str = "id", width: int = BUCKET_WIDTH,
+               then: tuple[str, ...] = ()) -> DataFrame:
     """Number ``rows`` 1, 2, ... in ``order_col`` order (unique values), plus
     ``base`` (an int or a one-row DataFrame with column ``_base``).
 
-    ``order_col`` should be a non-negative integer such as an arrival number."""
+    ``order_col`` should be a non-negative integer such as an arrival number;
+    ``then`` breaks ties between rows sharing an ``order_col`` value."""
     bucket = F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
     keyed = rows.withColumn("_bucket", bucket)
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -37,7 +39,7 @@ def assign_ids(rows: DataFrame, order_col: str, base: DataFrame | int,
     )
     # One row per bucket of 2^20 arrival numbers: small by construction.
     numbered = keyed.join(F.broadcast(offsets), "_bucket").withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
+        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col, *then))
     )
     if isinstance(base, DataFrame):
         numbered = numbered.crossJoin(F.broadcast(base))
