@@ -9,14 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import carts, catalog, orders, reports
+from shoplake.plans import carts, catalog, orders, quality, replay, reports
 from shoplake.plans.changes import carts as cart_changes
 from shoplake.plans.changes import catalog as catalog_changes
+from shoplake.plans.changes import checkout
 from shoplake.plans.changes import content
 from shoplake.plans.changes import orders as order_changes
 from shoplake.plans.changes import products as product_changes
 from shoplake.plans.changes import users as user_changes
-from shoplake.sources.tables import Store
+from shoplake.session import scratch_path
+from shoplake.sources import commands, export, seed
+from shoplake.sources.tables import Store, load_shop_tables as table_report, snapshot
+from shoplake.streaming import carts as cart_stream
+from shoplake.streaming import ratings as ratings_stream
+from shoplake.streaming import stock as stock_stream
 
 
 def _store(spark: SparkSession, path: str) -> Store:
@@ -331,3 +337,103 @@ def subscriber_list(spark: SparkSession, path: str) -> DataFrame:
 
 def contact_inbox(spark: SparkSession, path: str) -> DataFrame:
     return content.contact_inbox(_store(spark, path))
+
+
+
+# Checkout --------------------------------------------------------------------
+
+def price_checkout(spark: SparkSession, path: str) -> DataFrame:
+    return checkout.price_checkout(_store(spark, path))
+
+
+def settle_checkout(spark: SparkSession, path: str) -> DataFrame:
+    return checkout.settle_checkout(_store(spark, path)).outcomes
+
+
+# Data quality ------------------------------------------------------------------
+
+def validate_commands(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_commands(_store(spark, path))
+
+
+def apply_insert_defaults(spark: SparkSession, path: str) -> DataFrame:
+    return user_changes.registrations(_store(spark, path))
+
+
+def audit_constraints(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_constraints(_store(spark, path))
+
+
+def audit_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_foreign_keys(_store(spark, path))
+
+
+def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
+    return quality.cascade_delete(_store(spark, path)).outcomes
+
+
+def product_slugs(spark: SparkSession, path: str) -> DataFrame:
+    return quality.product_slugs(_store(spark, path))
+
+
+def normalize_emails(spark: SparkSession, path: str) -> DataFrame:
+    return quality.normalize_emails(_store(spark, path))
+
+
+def screen_image_uploads(spark: SparkSession, path: str) -> DataFrame:
+    return quality.screen_image_uploads(_store(spark, path))
+
+
+def authorize_commands(spark: SparkSession, path: str) -> DataFrame:
+    return quality.authorize_commands(_store(spark, path))
+
+
+def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.data_quality_report(_store(spark, path))
+
+
+# Sources and sinks -----------------------------------------------------------
+
+def load_shop_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Read every table under its schema, write a typed snapshot to a new
+    folder, and report the rows read back from it."""
+    copy = snapshot(_store(spark, path), scratch_path(spark, "snapshot"))
+    return table_report(copy)
+
+
+def ingest_commands(spark: SparkSession, path: str) -> DataFrame:
+    return commands.ingest_states(_store(spark, path).command_log)
+
+
+def export_product_documents(spark: SparkSession, path: str) -> DataFrame:
+    folder = export.export_json(catalog.product_documents(_store(spark, path)), scratch_path(spark, "documents"))
+    return export.read_documents(spark, folder)
+
+
+def seed_catalog_if_empty(spark: SparkSession, path: str) -> DataFrame:
+    return seed.seed_report(_store(spark, path))
+
+
+def replay_command_log(spark: SparkSession, path: str) -> DataFrame:
+    return replay.replay_report(_store(spark, path), scratch_path(spark, "replay"))
+
+
+# Streams ---------------------------------------------------------------------
+
+def _log(path: str) -> str:
+    return f"{path.rstrip('/')}/command_log.parquet"
+
+
+def stream_stock(spark: SparkSession, path: str) -> DataFrame:
+    return stock_stream.stream_stock(spark, _log(path), _store(spark, path).products,
+                                     scratch_path(spark, "stock"), scratch_path(spark, "stock-checkpoint"))
+
+
+def stream_ratings(spark: SparkSession, path: str) -> DataFrame:
+    return ratings_stream.stream_ratings(spark, _log(path), _store(spark, path),
+                                         scratch_path(spark, "ratings"), scratch_path(spark, "ratings-checkpoint"))
+
+
+def stream_carts(spark: SparkSession, path: str) -> DataFrame:
+    return cart_stream.stream_carts(spark, _log(path), _store(spark, path),
+                                    scratch_path(spark, "carts"), scratch_path(spark, "carts-checkpoint"))
