@@ -819,3 +819,61 @@ def normalize_emails(t):
         groups.setdefault(n, []).append(i)
     return [(u["id"], u["email"], norm[u["id"]], min(groups[norm[u["id"]]]), len(groups[norm[u["id"]]]))
             for u in t["users"]]
+
+
+KNOWN = ("cart.add", "cart.update", "cart.remove", "cart.clear", "cart.merge", "orders.create", "orders.status",
+         "orders.cancel", "stock.move", "products.review", "wishlist.add", "wishlist.remove", "users.register",
+         "users.profile", "users.status", "products.create", "products.update", "products.delete",
+         "categories.create", "categories.update", "categories.delete", "blogs.create", "blogs.update",
+         "blogs.delete", "newsletter.subscribe", "contact.submit", "upload.image", "checkout.quote",
+         "checkout.settle")
+
+
+def ingest_commands(t):
+    seen = {}
+    for r in t["command_log"]:
+        seen.setdefault(r["seq"], r)
+    out = []
+    for seq, r in seen.items():
+        try:
+            ok = isinstance(json.loads(r["payload"]), dict)
+        except ValueError:
+            ok = False
+        state = "malformed" if not ok else ("unknown" if r["kind"] not in KNOWN else "ok")
+        out.append((seq, r["ts"], r["actor_id"], r["kind"], state))
+    return out
+
+
+def apply_insert_defaults(t):
+    base = max(u["id"] for u in t["users"])
+    out = []
+    for i, r in enumerate([r for r in reqs(t, "users.register") if r["p"] is not None]):
+        p = r["p"]
+        out.append((r["seq"], base + i + 1, text(p.get("name")), text(p.get("email")), text(p.get("phone")),
+                    "customer", "active", r["ts"], r["ts"]))
+    return out
+
+
+def cascade_delete(t):
+    ordered = {o["user_id"] for o in t["shop_orders"]}
+    out = []
+    for u in t["users"]:
+        if u["status"] != "inactive":
+            continue
+        ok = u["id"] not in ordered
+        counts = [sum(1 for x in t[table] if x["user_id"] == u["id"]) if ok else 0
+                  for table in ("product_reviews", "wishlist", "cart_sessions")]
+        out.append((u["id"], ok, *counts))
+    return out
+
+
+def settle_checkout(t):
+    orders = {o["id"]: o for o in t["shop_orders"]}
+    out = []
+    for r in reqs(t, "checkout.settle"):
+        p = r["p"] or {}
+        oid = to_int(p.get("orderId"))
+        m = p.get("paymentMethod")
+        if oid in orders and isinstance(m, str):
+            out.append((r["seq"], oid, m, orders[oid]["total_amount"], "pending", json.dumps({"method": m})))
+    return out
