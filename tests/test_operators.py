@@ -54,16 +54,19 @@ def test_pages_tile_the_whole_ordering(spark, sf):
     assert tiled == full
 
 
+def plan_text(spark, df):
+    return spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_no_cartesian_product_or_python_in_reports(spark, sf):
     for name in ("dashboard_totals", "category_activity", "top_products_by_revenue", "order_detail",
                  "customer_detail", "add_to_cart"):
-        plan = getattr(jobs, name)(spark, sf)._jdf.queryExecution().executedPlan().toString()
+        plan = plan_text(spark, getattr(jobs, name)(spark, sf))
         assert "CartesianProduct" not in plan, name
         assert "BatchEvalPython" not in plan, name
 
 
 def test_search_filters_reach_the_scan(spark, sf):
-    df = jobs.search_products(spark, sf)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(spark, jobs.search_products(spark, sf))
     for pushed in ("EqualTo(status,active)", "GreaterThanOrEqual(price,2.00)", "LessThanOrEqual(price,40.00)"):
         assert pushed in plan
