@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.plans.changes import carts, catalog, checkout, content, orders, products, users
 from shoplake.plans.changes.common import Changes
+from shoplake.sources.commands import distinct_requests
 from shoplake.sources.schemas import SHOP_TABLES
 from shoplake.sources.tables import Store, load_table, table_path, write_tables
 
@@ -38,10 +39,20 @@ STEPS: list[list[tuple[str, Callable[[Store], Changes]]]] = [
 PERSISTED = tuple(SHOP_TABLES) + ("product_features", "payments")
 
 
+def partition_log(store: Store, path: str) -> Store:
+    """Write the request log once, one row per arrival number, partitioned by
+    kind, and return the store reading it from there: every change job filters
+    on one kind, which then prunes to that kind's files."""
+    log = distinct_requests(store.command_log)
+    log.sortWithinPartitions("kind", "seq").write.mode("errorifexists").partitionBy("kind").parquet(path)
+    return store.with_tables(command_log=load_table(store.spark, "command_log", path))
+
+
 def replay(store: Store, folder: str) -> Store:
     """Apply the log and return the final store.  After every step the tables
     it changed are written to a new folder under ``folder`` and read back, so
     each step starts from short plans."""
+    store = partition_log(store, f"{folder.rstrip('/')}/log")
     n = 0
     for group in STEPS:
         for _, step in group:
