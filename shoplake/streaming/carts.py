@@ -21,7 +21,7 @@ from shoplake.plans.carts import first_sessions
 from shoplake.plans.changes.carts import new_session_id
 from shoplake.plans.changes.common import with_actor
 from shoplake.sources.tables import Store
-from shoplake.streaming.common import latest, log_stream, run_available, write_batch
+from shoplake.streaming.common import latest_per_key, log_stream, run_available, write_batch
 
 CART_KINDS = ("cart.add", "cart.update", "cart.remove")
 LINE_REQUEST = "productId string, itemId string, quantity string, sessionId string"
@@ -97,11 +97,7 @@ def apply_line_events(key, batches: Iterator[pd.DataFrame], state: GroupState) -
 
 def current_lines(spark: SparkSession, out: str) -> DataFrame:
     """The lines as left by every batch so far (latest change per line)."""
-    changes = spark.read.parquet(out)
-    return (changes.groupBy("session_id", "product_id")
-            .agg(F.max_by(F.struct("quantity", "present"), "batch").alias("s"))
-            .select("session_id", "product_id", F.col("s.quantity").alias("quantity"),
-                    F.col("s.present").alias("present")))
+    return latest_per_key(spark, out, ["session_id", "product_id"], ["quantity", "present"])
 
 
 def start_carts_stream(spark: SparkSession, source: str, store: Store, out: str, checkpoint: str,

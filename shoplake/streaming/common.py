@@ -1,10 +1,11 @@
 """Shared pieces of the streaming jobs.
 
 Each stream reads the request log as files arriving in a folder, keeps its
-progress in a checkpoint, and writes its result once per micro-batch to a
+progress in a checkpoint, and writes the rows a micro-batch changed to a
 folder named after the batch id.  A batch that is replayed after a failure
-overwrites its own folder, so replays never double-count; the newest batch
-folder is the current state.
+overwrites its own folder, so replays never double-count.  The current state
+is the newest version of each key across the batch folders, laid over the
+opening table.
 """
 
 from __future__ import annotations
@@ -38,16 +39,24 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(out, batch_id))
 
 
-def latest(spark: SparkSession, out: str) -> DataFrame:
-    """The newest batch's rows (the current state)."""
-    allb = spark.read.parquet(out)
-    newest = allb.agg(F.max("batch").alias("batch"))
-    return allb.join(F.broadcast(newest), "batch").drop("batch")
-
-
 def run_available(query_builder, checkpoint: str) -> None:
     """Start a query over everything available now and wait for it."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+def latest_per_key(spark: SparkSession, out: str, keys: list[str], cols: list[str]) -> DataFrame:
+    """The newest version of every key written by any batch."""
+    changes = spark.read.parquet(out)
+    newest = F.max_by(F.struct(*cols), "batch").alias("_v")
+    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
+def overlay(opening: DataFrame, changed: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """``opening`` with the columns of keys present in ``changed`` replaced."""
+    c = changed.select(F.col(key).alias("_k"), *[F.col(x).alias(f"_n_{x}") for x in cols])
+    joined = opening.join(c, opening[key] == c["_k"], "left")
+    return joined.select(*[F.when(F.col("_k").isNotNull(), F.col(f"_n_{x}")).otherwise(opening[x]).alias(x)
+                           if x in cols else opening[x] for x in opening.columns])

@@ -2,8 +2,8 @@
 
 Each micro-batch decides its review requests against the stored reviews plus
 everything accepted by earlier batches (one review per user and product, the
-lowest arrival number wins), appends the accepted reviews, and rewrites the
-ratings of the products touched so far.  Earlier batches are read from their
+lowest arrival number wins), appends the accepted reviews, and writes new
+ratings for the products it touched.  Earlier batches are read from their
 own folders, so a replayed batch reads exactly what it read the first time.
 """
 
@@ -20,7 +20,7 @@ from shoplake.plans.changes.common import bool_or_false, mark_first, with_actor
 from shoplake.plans.changes.products import recompute_ratings
 from shoplake.sources.commands import PAYLOADS
 from shoplake.sources.tables import Store
-from shoplake.streaming.common import batch_folder, latest, log_stream, run_available
+from shoplake.streaming.common import batch_folder, latest_per_key, log_stream, overlay, run_available
 
 REVIEW_COLUMNS = ("id", "product_id", "user_id", "rating", "review_text", "status", "created_at", "updated_at")
 
@@ -66,14 +66,9 @@ def start_ratings_stream(spark: SparkSession, source: str, store: Store, out: st
             F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"), "seq")
         new.write.mode("overwrite").parquet(batch_folder(f"{out}/reviews", batch_id))
         added = earlier.unionByName(new)
-        touched = added.select(F.col("product_id").alias("id")).distinct()
+        touched = new.select(F.col("product_id").alias("id")).distinct()
         ratings = recompute_ratings(base.unionByName(added.drop("seq")), touched)
-        p = store.products.select("id", "reviews_count", "rating")
-        current = p.join(ratings.withColumnRenamed("reviews_count", "_n").withColumnRenamed("rating", "_r"),
-                         "id", "left").select(
-            "id", F.coalesce("_n", "reviews_count").alias("reviews_count"),
-            F.coalesce("_r", "rating").alias("rating"))
-        current.write.mode("overwrite").parquet(batch_folder(f"{out}/ratings", batch_id))
+        ratings.write.mode("overwrite").parquet(batch_folder(f"{out}/ratings", batch_id))
 
     stream = log_stream(spark, source, max_files).filter(F.col("kind") == "products.review")
     run_available(stream.writeStream.foreachBatch(each), checkpoint)
@@ -81,4 +76,14 @@ def start_ratings_stream(spark: SparkSession, source: str, store: Store, out: st
 
 def stream_ratings(spark: SparkSession, source: str, store: Store, out: str, checkpoint: str) -> DataFrame:
     start_ratings_stream(spark, source, store, out, checkpoint)
-    return latest(spark, f"{out}/ratings")
+    return current_ratings(spark, store, out)
+
+
+def current_ratings(spark: SparkSession, store: Store, out: str) -> DataFrame:
+    """Stored figures, replaced for every product a batch touched."""
+    opening = store.products.select("id", "reviews_count", "rating")
+    try:
+        changed = latest_per_key(spark, f"{out}/ratings", ["id"], ["reviews_count", "rating"])
+    except AnalysisException:
+        return opening
+    return overlay(opening, changed, "id", ["reviews_count", "rating"])

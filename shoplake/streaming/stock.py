@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.values import as_int
 from shoplake.sources.commands import PAYLOADS
-from shoplake.streaming.common import latest, log_stream, run_available, write_batch
+from shoplake.streaming.common import latest_per_key, log_stream, overlay, run_available, write_batch
 
 
 def stock_moves(log: DataFrame) -> DataFrame:
@@ -46,13 +46,21 @@ def start_stock_stream(spark: SparkSession, source: str, products: DataFrame, ou
     where the checkpoint left off."""
     moves = stock_moves(log_stream(spark, source, max_files)).dropDuplicates(["event_id"])
     sums = moves.groupBy("product_id").agg(F.sum("delta").alias("moved"))
+    opening = products.select("id", "stock")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(stock_after(products, batch), out, batch_id)
+        changed = opening.join(batch, opening["id"] == batch["product_id"]).select(
+            "id", (F.col("stock").cast("bigint") + F.col("moved")).alias("stock"))
+        write_batch(changed, out, batch_id)
 
-    run_available(sums.writeStream.outputMode("complete").foreachBatch(each), checkpoint)
+    run_available(sums.writeStream.outputMode("update").foreachBatch(each), checkpoint)
+
+
+def current_stock(spark: SparkSession, products: DataFrame, out: str) -> DataFrame:
+    opening = products.select("id", F.col("stock").cast("bigint").alias("stock"))
+    return overlay(opening, latest_per_key(spark, out, ["id"], ["stock"]), "id", ["stock"])
 
 
 def stream_stock(spark: SparkSession, source: str, products: DataFrame, out: str, checkpoint: str) -> DataFrame:
     start_stock_stream(spark, source, products, out, checkpoint)
-    return latest(spark, out)
+    return current_stock(spark, products, out)

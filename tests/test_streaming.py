@@ -9,7 +9,6 @@ import pytest
 from shoplake.plans.changes.products import refresh_ratings
 from shoplake.sources.tables import Store
 from shoplake.streaming import carts, ratings, stock
-from shoplake.streaming.common import latest
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +42,7 @@ def test_stock_stream_restart(spark, sf, log_parts, tmp_path):
     _feed(src, log_parts, [3, 4, 5])
     stock.start_stock_stream(spark, src, store.products, out, ck, max_files=1)
     assert len(os.listdir(out)) >= 6
-    _same(latest(spark, out), stock.batch_stock(store.products, store.command_log))
+    _same(stock.current_stock(spark, store.products, out), stock.batch_stock(store.products, store.command_log))
 
 
 def test_ratings_stream_restart(spark, sf, log_parts, tmp_path):
@@ -53,7 +52,7 @@ def test_ratings_stream_restart(spark, sf, log_parts, tmp_path):
     ratings.start_ratings_stream(spark, src, store, out, ck, max_files=2)
     _feed(src, log_parts, [3, 4, 5])
     ratings.start_ratings_stream(spark, src, store, out, ck, max_files=2)
-    final = latest(spark, f"{out}/ratings")
+    final = ratings.current_ratings(spark, store, out)
     twin = refresh_ratings(store).outcomes
     joined = final.join(twin.withColumnRenamed("rating", "r").withColumnRenamed("reviews_count", "n"), "id")
     assert joined.count() == twin.count()
