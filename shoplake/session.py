@@ -24,7 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     master and settings; ``spark.checkpoint.dir`` must name a shared folder."""
     builder = SparkSession.builder.master(master).appName("shoplake")
     settings = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
-                "spark.ui.enabled": "false", **conf}
+                "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}
     for k, v in settings.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.operators.materialize import share
+
 S = T.StringType()
 
 # Every request kind the shop accepts.
@@ -102,16 +104,19 @@ def parses(payload) -> F.Column:
 def requests(log: DataFrame, kind: str, schema: T.StructType | None = None) -> DataFrame:
     """Requests of exactly ``kind``, one per seq, with ``ok`` (the payload is a
     JSON object), ``keys`` (its top-level keys) and ``p`` (the typed payload,
-    all-null fields when it does not parse)."""
+    all-null fields when it does not parse).  The result is materialized, so
+    the log is scanned and parsed once however many branches read it."""
     schema = schema or PAYLOADS[kind]
     r = distinct_requests(log.filter(F.col("kind") == kind))
     keys = F.json_object_keys("payload")
-    return r.select(
+    parsed = r.select(
         "seq", "ts", "actor_id", "kind", "payload",
         keys.isNotNull().alias("ok"),
         F.coalesce(keys, F.array().cast("array<string>")).alias("keys"),
         F.from_json("payload", schema).alias("p"),
     )
+    # Jobs read their requests in several branches; parse the log once.
+    return share(parsed)
 
 
 def has_key(name: str) -> F.Column:
