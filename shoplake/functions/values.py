@@ -30,3 +30,16 @@ def percent_change(now: Column, prev: Column, places: int = 2) -> Column:
     """(now - prev) / prev x 100, rounded half up; 0 when prev is 0 or null."""
     ratio = F.try_divide((now - prev) * F.lit(100).cast("decimal(3,0)"), prev)
     return F.coalesce(F.round(ratio, places), F.lit(0)).cast(T.DecimalType(20, places))
+
+
+def json_type(payload: Column, field: str) -> Column:
+    """The JSON type of a top-level payload field as Spark's variant schema
+    names it (``STRING``, ``BIGINT``, ``ARRAY<STRING>``, ``VOID`` for null);
+    null when the field is absent or the payload does not parse."""
+    value = F.try_variant_get(F.try_parse_json(payload), f"$.{field}", "variant")
+    return F.schema_of_variant(value)
+
+
+def is_json_text(payload: Column, field: str) -> Column:
+    """The field is present and holds a JSON string."""
+    return F.coalesce(json_type(payload, field) == "STRING", F.lit(False))

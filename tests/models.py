@@ -678,6 +678,11 @@ def _tags(tags):
     return out
 
 
+def _tag_list_ok(p):
+    tags = p.get("tags")
+    return tags is None or (isinstance(tags, list) and all(x is None or isinstance(x, str) for x in tags))
+
+
 def blogs(t):
     """Posts and links after the whole log, plus per-request outcomes."""
     events = []
@@ -690,7 +695,7 @@ def blogs(t):
         if kind == "blogs.create":
             ok = (ok and not blank(p.get("title")) and not blank(p.get("content"))
                   and (p.get("imageUrl") is None or valid_url(p["imageUrl"]))
-                  and (p.get("tags") is None or isinstance(p.get("tags"), list)))
+                  and _tag_list_ok(p))
             if ok:
                 tags = _tags(p.get("tags"))
                 for x in tags:
@@ -704,7 +709,7 @@ def blogs(t):
             ok = (ok and (p.get("title") is None or not blank(p["title"]))
                   and (p.get("content") is None or not blank(p["content"]))
                   and (p.get("imageUrl") is None or valid_url(p["imageUrl"]))
-                  and (p.get("tags") is None or isinstance(p.get("tags"), list)))
+                  and _tag_list_ok(p))
             bid = to_int(p.get("id")) if p is not None else None
             if ok and bid in posts:
                 post = posts[bid]
