@@ -882,3 +882,37 @@ def settle_checkout(t):
         if oid in orders and isinstance(m, str):
             out.append((r["seq"], oid, m, orders[oid]["total_amount"], "pending", json.dumps({"method": m})))
     return out
+
+
+def stock_after_cancels(t):
+    """Product stock after the accepted cancellations return their lines."""
+    accepted = {oid for _, oid, ok, _ in cancel_orders(t) if ok}
+    stock = {p["id"]: p["stock"] for p in t["products"]}
+    for li in t["order_items"]:
+        if li["order_id"] in accepted and li["product_id"] in stock and stock[li["product_id"]] is not None:
+            stock[li["product_id"]] += li["quantity"]
+    return stock
+
+
+def cart_items_after_updates(t):
+    """cart_items (id -> quantity) after set_cart_quantity."""
+    lines = {c["id"]: c["quantity"] for c in t["cart_items"]}
+    for iid, deleted, q in set_cart_quantity(t):
+        if deleted:
+            lines.pop(iid)
+        else:
+            lines[iid] = q
+    return lines
+
+
+def wishlist_after_removals(t):
+    have = {(w["user_id"], w["product_id"]) for w in t["wishlist"]}
+    for r in reqs(t, "wishlist.remove"):
+        p = r["p"]
+        if p is None or not active(t, r["actor_id"]):
+            continue
+        if p.get("clearAll") is True:
+            have = {x for x in have if x[0] != r["actor_id"]}
+        else:
+            have.discard((r["actor_id"], to_int(p.get("productId"))))
+    return have
