@@ -134,7 +134,8 @@ def featured_products(store: Store, n: int = 3) -> DataFrame:
                      F.col("id")], n)
     best = with_category_name(best, store)
     best = with_primary_image(best, store.product_images)
-    return best.select("id", "name", "price", "rating", "badge", "category_name", "image")
+    return best.orderBy(F.col("rating").desc_nulls_last(), F.col("created_at").desc_nulls_last(),
+                        F.col("id")).select("id", "name", "price", "rating", "badge", "category_name", "image")
 
 
 def latest_reviews(store: Store, n: int = 10) -> DataFrame:

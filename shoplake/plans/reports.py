@@ -78,7 +78,8 @@ def recent_orders(store: Store, n: int = 10) -> DataFrame:
                    [F.col("created_at").desc_nulls_last(), F.col("id").asc()], n)
     u = store.users.select(F.col("id").alias("_uid"), F.col("name").alias("customer_name"),
                            F.col("email").alias("customer_email"))
-    return newest.join(u, newest["user_id"] == u["_uid"], "left").select(
+    return newest.join(u, newest["user_id"] == u["_uid"], "left").orderBy(
+        F.col("created_at").desc_nulls_last(), F.col("id")).select(
         "id", "order_number", "total_amount", "status", "created_at", "customer_name", "customer_email"
     )
 
@@ -144,7 +145,8 @@ def top_products_by_revenue(store: Store, n: int = 5) -> DataFrame:
     )
     ranked = top_k(joined, [F.col("revenue").desc_nulls_last(), F.col("id").asc()], n)
     ranked = with_primary_image(ranked, store.product_images)
-    return ranked.select(
+    # The join after the top-k may reorder its n rows; restore the ranking.
+    return ranked.orderBy(F.col("revenue").desc_nulls_last(), F.col("id")).select(
         "id", "name",
         F.coalesce("units", F.lit(0)).cast("bigint").alias("sales"),
         F.coalesce("revenue", F.lit(0)).cast("decimal(31,2)").alias("revenue"),
