@@ -53,3 +53,29 @@ def rank_within(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Col
     if first is not None:
         out = out.filter(F.col(rank_col) >= first)
     return out
+
+
+def global_rank(df: DataFrame, bucket: Column, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """1-based rank of every row in ``order`` without a single-partition window.
+
+    ``bucket`` is an integer that never decreases along ``order`` (for a
+    newest-first order, for example, minus the day of the timestamp).  Rows
+    are numbered within their bucket and shifted by the sizes of all earlier
+    buckets, which form a small table of one row per bucket."""
+    keyed = df.withColumn("_bucket", bucket)
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_bucket", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_offset"))
+    # One row per bucket (per day of data): small by construction.
+    numbered = keyed.join(F.broadcast(offsets), "_bucket").withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    return numbered.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_bucket", "_offset", "_local")
+
+
+def newest_first_bucket(ts: Column) -> Column:
+    """A ``global_rank`` bucket for newest-first orders: minus the day number,
+    with null times in a last bucket of their own."""
+    day = F.floor(F.unix_seconds(ts.cast("timestamp")) / F.lit(86400)).cast("bigint")
+    return F.coalesce(-day, F.lit(9223372036854775807))

@@ -1,6 +1,7 @@
 """Properties of the shared operators."""
 
 from hypothesis import HealthCheck, given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from shoplake import jobs
@@ -70,3 +71,17 @@ def test_search_filters_reach_the_scan(spark, sf):
     plan = plan_text(spark, jobs.search_products(spark, sf))
     for pushed in ("EqualTo(status,active)", "GreaterThanOrEqual(price,2.00)", "LessThanOrEqual(price,40.00)"):
         assert pushed in plan
+
+
+def test_global_rank_matches_a_sort(spark):
+    import datetime as dt
+
+    from shoplake.operators.ranking import global_rank, newest_first_bucket
+
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i, base + dt.timedelta(hours=(i * 37) % 500) if i % 11 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "id bigint, ts timestamp_ntz")
+    order = [F.col("ts").desc_nulls_last(), F.col("id")]
+    got = [r.id for r in global_rank(df, newest_first_bucket(F.col("ts")), order).orderBy("rank").collect()]
+    want = [r.id for r in df.orderBy(*order).collect()]
+    assert got == want
