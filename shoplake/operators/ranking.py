@@ -20,20 +20,16 @@ def top_k(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFrame:
     return out if n is None else out.limit(n)
 
 
-def page(df: DataFrame, order: Sequence[Column], page_no: int, limit: int | None,
+def page(df: DataFrame, order: Sequence[Column], page_no: int, limit: int,
          rank_col: str | None = "rank") -> DataFrame:
     """Rows ``(page_no - 1) * limit + 1`` to ``page_no * limit`` of ``df`` in
     ``order``, with their 1-based rank over the whole ordering.
 
     Only ``page_no * limit`` rows survive the per-task heaps, so the cost grows
-    with the page's end, not with the table."""
+    with the page's end, not with the table.  To rank a whole table use
+    ``global_rank``."""
     page_no = max(int(page_no), 1)
-    if limit is None:
-        ranked = df
-        if rank_col:
-            ranked = df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-        return ranked
-    end = page_no * limit
+    end = page_no * int(limit)
     top = df.orderBy(*order).limit(end)
     # The n-row head is small by construction; ranking it needs one partition.
     ranked = top.withColumn(rank_col or "_rank", F.row_number().over(Window.orderBy(*order)))
