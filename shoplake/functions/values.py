@@ -43,3 +43,18 @@ def json_type(payload: Column, field: str) -> Column:
 def is_json_text(payload: Column, field: str) -> Column:
     """The field is present and holds a JSON string."""
     return F.coalesce(json_type(payload, field) == "STRING", F.lit(False))
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal from a Python datetime, independent of the
+    session and process time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def since_epoch(ts: Column, unit: str = "MICROSECOND") -> Column:
+    """Whole units between 1970-01-01 and a wall-clock timestamp, whatever the
+    session time zone."""
+    return F.timestamp_diff(unit, F.lit(EPOCH).cast("timestamp_ntz"), ts)

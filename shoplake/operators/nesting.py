@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.values import since_epoch
+
 
 def ordered_children(children: DataFrame, key: str, sort_keys: Sequence[Column],
                      value: Column, alias: str) -> DataFrame:
@@ -53,4 +55,4 @@ def latest_value_map(rows: DataFrame, key: str, map_key: Column, map_value: Colu
 
 def newest_first_key(ts: Column) -> Column:
     """An ascending sort key that orders timestamps newest first, nulls last."""
-    return F.coalesce(-F.unix_micros(ts.cast("timestamp")), F.lit(9223372036854775807))
+    return F.coalesce(-since_epoch(ts), F.lit(9223372036854775807))

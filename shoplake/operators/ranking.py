@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.values import since_epoch
+
 
 def top_k(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFrame:
     """The first n rows in ``order`` (every row when n is None)."""
@@ -73,5 +75,5 @@ def global_rank(df: DataFrame, bucket: Column, order: Sequence[Column], rank_col
 def newest_first_bucket(ts: Column) -> Column:
     """A ``global_rank`` bucket for newest-first orders: minus the day number,
     with null times in a last bucket of their own."""
-    day = F.floor(F.unix_seconds(ts.cast("timestamp")) / F.lit(86400)).cast("bigint")
+    day = F.floor(since_epoch(ts, "SECOND") / F.lit(86400)).cast("bigint")
     return F.coalesce(-day, F.lit(9223372036854775807))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import is_blank, strip
-from shoplake.functions.values import as_int, as_number
+from shoplake.functions.values import as_int, as_number, since_epoch
 from shoplake.operators.ids import assign_ids, next_id
 from shoplake.plans.changes.common import Changes, last_values, lookup, mark_first, with_actor
 from shoplake.plans.orders import order_confirmations
@@ -20,7 +20,7 @@ ADDRESS_FIELDS = ("firstName", "lastName", "address", "city", "state", "zipCode"
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds since 1970-01-01 of a wall-clock UTC timestamp, whatever the
     session time zone."""
-    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return since_epoch(ts, "MILLISECOND")
 
 
 def _order_requests(store: Store) -> tuple[DataFrame, DataFrame]:

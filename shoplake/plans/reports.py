@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.values import percent_change
+from shoplake.functions.values import percent_change, wall_clock
 from shoplake.operators.images import with_primary_image
 from shoplake.operators.ranking import top_k
 from shoplake.sources.tables import Store
@@ -156,7 +156,7 @@ def top_products_by_revenue(store: Store, n: int = 5) -> DataFrame:
 
 def monthly_sales(store: Store, as_of: dt.datetime = DEFAULT_AS_OF, months: int = 12,
                   descending: bool = False) -> DataFrame:
-    start = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(months)} MONTHS")
+    start = wall_clock(as_of) - F.expr(f"INTERVAL {int(months)} MONTHS")
     o = store.shop_orders.filter(F.col("created_at") >= start)
     out = o.groupBy(F.date_format("created_at", "yyyy-MM").alias("month")).agg(
         F.sum("total_amount").cast("decimal(20,2)").alias("sales"),
@@ -269,7 +269,7 @@ def top_customers(store: Store, n: int = 10) -> DataFrame:
 
 
 def quick_stats(store: Store, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    since = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(days)} DAYS")
+    since = wall_clock(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
     customers = store.users.filter((F.col("role") == "customer") & (F.col("status") == "active")).agg(
         F.count(F.lit(1)).alias("total_customers"))
     products = _active(store.products).agg(F.count(F.lit(1)).alias("total_products"))
