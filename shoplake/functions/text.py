@@ -94,7 +94,8 @@ def valid_email(col: Column) -> Column:
 def loose_email(col: Column) -> Column:
     """The newsletter's loose test: somewhere non-space, '@', non-space, '.',
     non-space."""
-    return F.coalesce(col.rlike(r"\S+@\S+\.\S+"), F.lit(False))
+    non_space = r"[^\s\p{Z}\x{FEFF}]"
+    return F.coalesce(col.rlike(f"{non_space}+@{non_space}+\\.{non_space}+"), F.lit(False))
 
 
 def valid_phone(col: Column) -> Column:

@@ -33,12 +33,14 @@ def capped_fold(requests: DataFrame, line: Sequence[str], order_col: str, delta_
     accepted but still reports the state) and ``cap_col`` (same on every row of
     a line; a negative cap accepts nothing)."""
     line = list(line)
-    position = F.row_number().over(Window.partitionBy(*line).orderBy(order_col)) - 1
-    r = requests.withColumn("_chunk", F.floor(position / F.lit(chunk_size)).cast("bigint"))
+    by_line = Window.partitionBy(*line)
+    position = F.row_number().over(by_line.orderBy(order_col)) - 1
+    r = (requests.withColumn("_chunk", F.floor(position / F.lit(chunk_size)).cast("bigint"))
+         .withColumn("_last", F.floor((F.count(F.lit(1)).over(by_line) - 1) / F.lit(chunk_size)).cast("bigint")))
     steps = F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"),
                                                  F.col(delta_col).cast("int").alias("d"))))
     chunks = r.groupBy(*line, "_chunk").agg(
-        F.first(cap_col).cast("int").alias("_cap"), steps.alias("_steps"))
+        F.first(cap_col).cast("int").alias("_cap"), F.first("_last").alias("_last"), steps.alias("_steps"))
     # Transition table of each chunk: entering state u -> state after the chunk.
     table = F.aggregate(
         "_steps",
@@ -46,9 +48,11 @@ def capped_fold(requests: DataFrame, line: Sequence[str], order_col: str, delta_
         lambda arr, s: F.transform(
             arr, lambda u: F.when(s["d"].isNotNull() & (u + s["d"] <= F.col("_cap")), u + s["d"]).otherwise(u)),
     )
-    chunks = chunks.withColumn("_table", table)
+    # A line's first chunk starts empty, and its last chunk's effect is not
+    # needed; tables are built only for lines spanning several chunks.
+    tabled = chunks.filter(F.col("_chunk") < F.col("_last")).withColumn("_table", table)
     # Compose the tables of each line in chunk order: the state entering each chunk.
-    per_line = chunks.groupBy(*line).agg(
+    per_line = tabled.groupBy(*line).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_chunk").alias("c"), F.col("_table").alias("t")))).alias("_ts"))
     entering = per_line.select(
         *line,
@@ -57,13 +61,15 @@ def capped_fold(requests: DataFrame, line: Sequence[str], order_col: str, delta_
             F.struct(F.lit(0).alias("u"), F.array().cast("array<struct<c:bigint,u:int>>").alias("e")),
             lambda acc, t: F.struct(
                 F.element_at(t["t"], acc["u"] + 1).alias("u"),
-                F.concat(acc["e"], F.array(F.struct(t["c"].alias("c"), acc["u"].alias("u")))).alias("e"),
+                F.concat(acc["e"], F.array(F.struct((t["c"] + 1).alias("c"),
+                                                    F.element_at(t["t"], acc["u"] + 1).alias("u")))).alias("e"),
             ),
         )["e"].alias("_e"),
     ).select(*line, F.explode("_e").alias("_x")).select(
         *line, F.col("_x.c").alias("_chunk"), F.col("_x.u").alias("_u0"))
-    # Replay each chunk from its entering state, labelling every request.
-    replay = chunks.join(entering, [*line, "_chunk"]).select(
+    # Replay each chunk from its entering state (0 for a first chunk).
+    replay = chunks.join(entering, [*line, "_chunk"], "left").withColumn(
+        "_u0", F.coalesce(F.col("_u0"), F.lit(0))).select(
         *line, "_chunk",
         F.aggregate(
             "_steps",

@@ -101,13 +101,15 @@ def parses(payload) -> F.Column:
     return F.json_object_keys(payload).isNotNull()
 
 
-def requests(log: DataFrame, kind: str, schema: T.StructType | None = None) -> DataFrame:
-    """Requests of exactly ``kind``, one per seq, with ``ok`` (the payload is a
+def requests(log: DataFrame, kind: str | tuple[str, ...], schema: T.StructType | None = None) -> DataFrame:
+    """Requests of exactly ``kind`` (or any of several kinds read with one
+    ``schema``), one per seq, with ``ok`` (the payload is a
     JSON object), ``keys`` (its top-level keys) and ``p`` (the typed payload,
     all-null fields when it does not parse).  The result is materialized, so
     the log is scanned and parsed once however many branches read it."""
-    schema = schema or PAYLOADS[kind]
-    r = distinct_requests(log.filter(F.col("kind") == kind))
+    kinds = (kind,) if isinstance(kind, str) else tuple(kind)
+    schema = schema or PAYLOADS[kinds[0]]
+    r = distinct_requests(log.filter(F.col("kind").isin(*kinds)))
     keys = F.json_object_keys("payload")
     parsed = r.select(
         "seq", "ts", "actor_id", "kind", "payload",

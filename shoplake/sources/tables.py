@@ -8,6 +8,7 @@ collects data, it only builds DataFrames.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,10 +136,16 @@ def load_shop_tables(store: Store) -> DataFrame:
 def write_tables(tables: Mapping[str, DataFrame], path: str, mode: str = "errorifexists") -> str:
     """Persist a snapshot: one Parquet dataset per table under ``path``.
 
-    The default mode refuses to overwrite, so every snapshot goes to a fresh
-    folder and a half-written one never replaces a good one."""
-    for name, df in tables.items():
-        df.write.mode(mode).parquet(table_path(path, name))
+    The tables are written as concurrent Spark jobs.  The default mode refuses
+    to overwrite, so every snapshot goes to a fresh folder and a half-written
+    one never replaces a good one."""
+    items = list(tables.items())
+    if not items:
+        return path
+    with ThreadPoolExecutor(max_workers=min(8, len(items))) as pool:
+        futures = [pool.submit(df.write.mode(mode).parquet, table_path(path, name)) for name, df in items]
+        for f in futures:
+            f.result()
     return path
 
 

@@ -708,8 +708,7 @@ def blogs(t):
         elif kind == "blogs.update":
             ok = (ok and (p.get("title") is None or not blank(p["title"]))
                   and (p.get("content") is None or not blank(p["content"]))
-                  and (p.get("imageUrl") is None or valid_url(p["imageUrl"]))
-                  and _tag_list_ok(p))
+                  and (p.get("imageUrl") is None or valid_url(p["imageUrl"])))
             bid = to_int(p.get("id")) if p is not None else None
             if ok and bid in posts:
                 post = posts[bid]
@@ -718,7 +717,7 @@ def blogs(t):
                 for src, dst in (("excerpt", "excerpt"), ("imageUrl", "image_url"), ("author", "author")):
                     if p.get(src) is not None:
                         post[dst] = text(p[src])
-                if p.get("tags") is not None:
+                if isinstance(p.get("tags"), list):
                     post["tags"] = _tags(p["tags"])
                     for x in post["tags"]:
                         spelling.setdefault(x.lower(), x)
@@ -738,7 +737,8 @@ def subscriptions(t):
     for r in reqs(t, "newsletter.subscribe"):
         p = r["p"]
         e = p.get("email") if p is not None else None
-        if isinstance(e, str) and e and re.search(r"\S+@\S+\.\S+", e):
+        ns = f"[^{re.escape(JS_WS)}]"
+        if isinstance(e, str) and e and re.search(f"{ns}+@{ns}+\\.{ns}+", e):
             n += 1
             out.append((r["seq"], n, e, r["ts"]))
     return out
