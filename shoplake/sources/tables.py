@@ -70,6 +70,21 @@ def load_table(
     return conform(spark.read.format(fmt).load(path), schema, name)
 
 
+def load_jdbc_table(spark: SparkSession, name: str, url: str, properties: dict[str, str],
+                    num_partitions: int = 64) -> DataFrame:
+    """Read one shop table from the shop's relational database over JDBC, in
+    ``num_partitions`` parallel range reads split on ``id``, then conform it to
+    the declared schema.  The id bounds come from one single-row query."""
+    bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) b",
+                             properties=properties).first()
+    if bounds is None or bounds["lo"] is None:
+        return empty_table(spark, name)
+    df = spark.read.jdbc(url, name, column="id", lowerBound=int(bounds["lo"]),
+                         upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions,
+                         properties=properties)
+    return conform(df, ALL_TABLES[name], name)
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], ALL_TABLES[name])
 
