@@ -19,8 +19,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_SHARED: list[DataFrame] = []
+
+
 def share(df: DataFrame) -> DataFrame:
     """Keep an intermediate that several branches of one plan read, computing
     it once.  Lazy: it is built by the first action and kept in memory with
-    spill to disk; lost blocks are recomputed from the lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spill to disk; lost blocks are recomputed from the lineage.  Long-running
+    callers free what a stage of work shared with ``shared_mark`` and
+    ``release_shared``."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _SHARED.append(kept)
+    return kept
+
+
+def shared_mark() -> int:
+    return len(_SHARED)
+
+
+def release_shared(mark: int = 0) -> None:
+    """Unpersist every intermediate shared since ``mark``."""
+    while len(_SHARED) > mark:
+        _SHARED.pop().unpersist()

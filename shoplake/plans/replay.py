@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.materialize import release_shared, shared_mark
 from shoplake.plans.changes import carts, catalog, checkout, content, orders, products, users
 from shoplake.plans.changes.common import Changes
 from shoplake.sources.commands import distinct_requests
@@ -56,11 +57,13 @@ def replay(store: Store, folder: str) -> Store:
     n = 0
     for group in STEPS:
         for _, step in group:
+            mark = shared_mark()
             changes = step(store)
             kept = {k: v for k, v in changes.tables.items() if k in PERSISTED}
             path = f"{folder.rstrip('/')}/step-{n:02d}"
-            write_tables(kept, path)
+            write_tables(kept, path, concurrent=False)
             store = store.with_tables(**{k: load_table(store.spark, k, table_path(path, k)) for k in kept})
+            release_shared(mark)
             n += 1
     return store
 

@@ -148,7 +148,8 @@ def load_shop_tables(store: Store) -> DataFrame:
     return out
 
 
-def write_tables(tables: Mapping[str, DataFrame], path: str, mode: str = "errorifexists") -> str:
+def write_tables(tables: Mapping[str, DataFrame], path: str, mode: str = "errorifexists",
+                 concurrent: bool = True) -> str:
     """Persist a snapshot: one Parquet dataset per table under ``path``.
 
     The tables are written as concurrent Spark jobs.  The default mode refuses
@@ -157,6 +158,10 @@ def write_tables(tables: Mapping[str, DataFrame], path: str, mode: str = "errori
     items = list(tables.items())
     if not items:
         return path
+    if not concurrent:
+        for name, df in items:
+            df.write.mode(mode).parquet(table_path(path, name))
+        return path
     with ThreadPoolExecutor(max_workers=min(8, len(items))) as pool:
         futures = [pool.submit(df.write.mode(mode).parquet, table_path(path, name)) for name, df in items]
         for f in futures:
