@@ -206,7 +206,7 @@ def category_products(store: Store) -> DataFrame:
                        "product_name", "price", "image")
 
 
-# Reference SQL (DuckDB) for the flat catalog queries.
+# Expected results as DuckDB SQL for the catalog queries, used by the tests.
 _SEARCH_FILTER = """
   FROM products p LEFT JOIN categories c ON c.id = p.category_id
   WHERE p.status = 'active' AND lower(c.name) = 'teas'

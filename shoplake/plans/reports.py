@@ -301,7 +301,7 @@ def low_stock(store: Store, threshold: int = 10, n: int = 10) -> DataFrame:
     return top_k(p, [F.col("stock"), F.col("id")], n).select("id", "name", "stock", "price")
 
 
-# Reference SQL (DuckDB) stating what each report returns, used by the tests.
+# Expected results as DuckDB SQL, one statement per report, used by the tests.
 DASHBOARD_TOTALS_SQL = """
 WITH u AS (SELECT count(*) AS n FROM users WHERE status = 'active'),
      p AS (SELECT count(*) AS n FROM products WHERE status = 'active'),

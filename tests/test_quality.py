@@ -1,4 +1,4 @@
-"""Quality, source and checkout jobs: models, reference SQL and planted faults."""
+"""Quality, source and checkout jobs: models, expected-result SQL and planted faults."""
 
 import datetime as dt
 import json
