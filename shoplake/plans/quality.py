@@ -53,6 +53,10 @@ def not_blank(field: str) -> tuple[str, str, Column]:
     return (field, "required", is_blank(_p(field)))
 
 
+def integer(field: str) -> tuple[str, str, Column]:
+    return (field, "integer", ~_is_int(_p(field)))
+
+
 def qty(minimum: int) -> tuple[str, str, Column]:
     return ("quantity", f"integer >= {minimum}",
             ~(_is_int(_p("quantity")) & F.coalesce(_num(_p("quantity")) >= minimum, F.lit(False))))
@@ -107,6 +111,19 @@ def _rules() -> dict[str, list[tuple[str, str, Column]]]:
         "blogs.update": blog_patch,
         "newsletter.subscribe": [("email", "email pattern", ~F.coalesce(_p("email").rlike(r"\S+@\S+\.\S+"), F.lit(False)))],
         "contact.submit": [not_blank(f) for f in ("name", "email", "subject", "message")],
+        "cart.remove": [integer("itemId")],
+        "cart.clear": [],
+        "orders.cancel": [integer("id")],
+        "products.delete": [integer("id")],
+        "categories.delete": [integer("id")],
+        "blogs.delete": [integer("id")],
+        "stock.move": [not_blank("eventId"), integer("productId"), integer("delta")],
+        "wishlist.remove": [("productId", "integer unless clearAll",
+                             ~F.coalesce(_p("clearAll") == "true", F.lit(False)) & ~_is_int(_p("productId")))],
+        "upload.image": [not_blank("filename"), not_blank("mimeType"),
+                         ("size", "number", ~_is_number(_p("size")))],
+        "checkout.quote": [not_blank("sessionId")],
+        "checkout.settle": [integer("orderId"), not_blank("paymentMethod")],
     }
 
 
@@ -256,6 +273,11 @@ def audit_constraints(store: Store, tables=None) -> DataFrame:
                 checks.append(F.count_if(~F.coalesce(F.expr(cond), F.lit(True))).alias(alias))
                 entries.append(("range", c, alias))
         parts.append(_stack(df.agg(*checks), table, entries))
+        if table == "command_log":
+            # Rows sharing an arrival number must be whole copies of each other.
+            versions = (df.groupBy("seq").agg(F.count_distinct(F.hash(*df.columns)).alias("_v"))
+                        .agg(F.coalesce(F.count_if(F.col("_v") > 1), F.lit(0)).alias("d")))
+            parts.append(_stack(versions, table, [("copies_differ", "seq", "d")]))
         for key in UNIQUE.get(table, ()):
             exprs = [F.expr(k).alias(f"k{i}") for i, k in enumerate(key)]
             dup = (df.select(*exprs).groupBy(*[f"k{i}" for i in range(len(key))]).count()

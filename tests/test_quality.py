@@ -135,3 +135,38 @@ def test_validate_commands_lists_every_failure(spark, tmp_path):
     assert got[1] == (True, set())
     assert got[2] == (False, {("name", "2+ characters"), ("email", "email")})
     assert got[3] == (False, {("payload", "json object")})
+
+
+def test_typed_commands_and_quarantine(spark, sf, tmp_path):
+    from shoplake.sources.commands import KNOWN_KINDS, typed_commands, write_commands
+
+    store = Store.open(spark, sf)
+    tables = typed_commands(store.command_log)
+    states = {r.state: r.n for r in jobs.ingest_commands(spark, sf).groupBy("state").count()
+              .withColumnRenamed("count", "n").collect()}
+    assert tables["quarantine"].count() == states.get("malformed", 0) + states.get("unknown", 0)
+    assert sum(tables[k].count() for k in KNOWN_KINDS) == states["ok"]
+    orders = tables["orders.create"]
+    assert orders.schema["shippingAddress"].dataType.fieldNames()[0] == "firstName"
+    out = write_commands(tables, str(tmp_path / "commands"))
+    assert len(os.listdir(out)) == len(KNOWN_KINDS) + 1
+
+
+def test_log_copies_are_checked(spark):
+    t = dt.datetime(2024, 1, 1)
+    # A made-up log: seq 1 is delivered twice identically, seq 2 twice with different bodies.
+    log = spark.createDataFrame([
+        (1, t, 5, "cart.clear", "{}"), (1, t, 5, "cart.clear", "{}"),
+        (2, t, 5, "cart.clear", "{}"), (2, t, 5, "cart.clear", '{"sessionId": "x"}'),
+    ], SHOP_TABLES["command_log"])
+    got = {r.rule: r.violations for r in quality.audit_constraints(Store(spark, {"command_log": log}),
+                                                                   ["command_log"]).collect()}
+    assert got["copies_differ"] == 1
+
+
+def test_validation_covers_every_kind(spark, sf):
+    from shoplake.sources.commands import KNOWN_KINDS
+
+    kinds = {r.kind for r in quality.validate_commands(Store.open(spark, sf)).select("kind").distinct().collect()}
+    assert kinds <= set(KNOWN_KINDS)
+    assert set(quality._rules()) == set(KNOWN_KINDS)
