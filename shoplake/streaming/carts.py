@@ -9,9 +9,11 @@ removal revives the same line.  Stock is taken as given; it is not reserved.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -23,6 +25,10 @@ from shoplake.plans.changes.common import with_actor
 from shoplake.sources.tables import Store
 from shoplake.streaming.common import latest_per_key, log_stream, run_available, write_batch
 
+# The keyed update below runs in Python on executors; its functions are
+# shipped with the tasks, so executors need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CART_KINDS = ("cart.add", "cart.update", "cart.remove")
 LINE_REQUEST = "productId string, itemId string, quantity string, sessionId string"
 EVENT_SCHEMA = ("session_id string, product_id bigint, seq bigint, op string, qty int, "
