@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.llm import near_duplicates as near
+from shoplake.llm.contamination import contamination_report
+from shoplake.llm.mixing import mix_report
+from shoplake.llm.shards import assign_shards, balanced_map, load_map, save_map, slot_sizes
+from shoplake.llm.toxicity import toxicity_report
+from shoplake.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +20,28 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups over sets of four-word shingles."""
     return near.near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document occurs in benchmark items."""
+    return contamination_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model trained on the labelled ones."""
+    return toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def virtual_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of near-equal bytes.  ``grown_shard`` is
+    null: where a document goes when shards are added depends on the slot sizes."""
+    docs = _table(spark, folder, "documents")
+    maps = scratch_path(spark, "slot-maps")
+    save_map(balanced_map(spark, slot_sizes(docs), shards=24), maps)
+    return assign_shards(docs, load_map(spark, maps, version=1)).withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words taken from each document to bring the sources to their target weights."""
+    return mix_report(_table(spark, folder, "documents"))
