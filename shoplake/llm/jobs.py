@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import near_duplicates as near
 from shoplake.llm.contamination import contamination_report
+from shoplake.llm.licenses import license_report
 from shoplake.llm.mixing import mix_report
+from shoplake.llm.pages import extract_pages
+from shoplake.llm.repeated_passages import remove_repeated_passages
 from shoplake.llm.shards import assign_shards, balanced_map, load_map, save_map, slot_sizes
 from shoplake.llm.toxicity import toxicity_report
 from shoplake.session import scratch_path
@@ -45,3 +48,18 @@ def virtual_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from each document to bring the sources to their target weights."""
     return mix_report(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(_table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines and sentences that an earlier one has."""
+    return remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document names."""
+    return license_report(_table(spark, folder, "documents"))
