@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from shoplake.llm.licenses import license_report
 from shoplake.llm.mixing import mix_report
 from shoplake.llm.pages import extract_pages
 from shoplake.llm.repeated_passages import remove_repeated_passages
+from shoplake.llm.search import search_top_k
 from shoplake.llm.shards import assign_shards, balanced_map, load_map, save_map, slot_sizes
+from shoplake.llm.token_shards import read_vocabulary, token_report
 from shoplake.llm.toxicity import toxicity_report
 from shoplake.session import scratch_path
 
@@ -63,3 +67,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licence families that each document names."""
     return license_report(_table(spark, folder, "documents"))
+
+
+def default_vocabulary() -> bytes:
+    """The multilingual byte-pair vocabulary in the folder that TOKENIZER_DIR names."""
+    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token shards in training order; where each one begins."""
+    return token_report(_table(spark, folder, "documents"), default_vocabulary())
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best BM25 matches in the corpus for every hundredth document."""
+    docs = _table(spark, folder, "documents")
+    queries = docs.filter("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search_top_k(docs, queries, k=10)

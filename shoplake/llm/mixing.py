@@ -149,3 +149,27 @@ def mix_report(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     taken = pieces.groupBy("row_key", "copy").agg(F.sum("words").alias("taken"))
     return rows.join(taken, ["row_key", "copy"], "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``docs`` as the mix takes them: each row's ``text`` becomes the words taken from
+    it, in text order with the white space between them; words taken twice are there
+    twice, the second time after all of the first.  ``n_chars``, if there, follows the new
+    text.  Documents of which nothing is taken are left out."""
+    rows, pieces = draw_mix(docs, block_words)
+    again = Window.partitionBy("row_key", "copy", "at").orderBy("slot")
+    runs = pieces.withColumn("time", F.row_number().over(again)).groupBy("row_key", "copy").agg(
+        F.array_sort(F.collect_list(F.struct("time", "at", "words"))).alias("runs"))  # bounded by the document's length
+    runs = runs.groupBy("row_key").agg(F.collect_list("runs").alias("copies"))
+    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    taken = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text")).join(runs.withColumnRenamed("row_key", "_key"), "_key")
+
+    def cut(run):
+        piece = F.array_join(F.slice("_words", (run["at"] + 1).cast("int"), run["words"].cast("int")), "")
+        return F.when(piece.rlike(r"[\x20\x09-\x0D]$"), piece).otherwise(F.concat(piece, F.lit(" ")))
+
+    taken = taken.withColumn("_words", words).withColumn(
+        "text", F.rtrim(F.array_join(F.transform(F.col("copies")[0], cut), "")))
+    if "n_chars" in docs.columns:
+        taken = taken.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return taken.select(docs.columns)

@@ -120,7 +120,7 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def without_toxic(docs: DataFrame, model: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that score below 0.5."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return score_toxicity(rows, toxicity_model(docs, labels)).filter("score < 0.5").select("row.*")
+    return score_toxicity(rows, model).filter("score < 0.5").select("row.*")
