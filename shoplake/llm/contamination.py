@@ -20,11 +20,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.llm.words import texts_of
 
 WINDOW = 10
 ITEMS_PER_PASS = 20_000
+_FOUND = T.StructType.fromDDL("n_words bigint, hit_spans array<struct<start:bigint,end:bigint>>, item_ids array<string>")
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
@@ -109,18 +111,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     at a time and larger benchmarks take several passes over the documents."""
     docs = docs.drop("n_words", "hit_spans", "item_ids")
     items = benchmark.filter("text is not null").select(F.col("item_id").cast("string"), F.encode("text", "UTF-8")).distinct()
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    fields += ", n_words bigint, hit_spans array<struct<start:bigint,end:bigint>>, item_ids array<string>"
     context = docs.sparkSession.sparkContext
     out, held = None, []
 
     def searched(batch):
         shared = context.broadcast([(item, bytes(text)) for item, text in batch])
         if out is None:
-            return docs.mapInArrow(_searcher(shared, window), fields)
+            return docs.mapInArrow(_searcher(shared, window), T.StructType(docs.schema.fields + _FOUND.fields))
         again = out.withColumnsRenamed({"n_words": "_n", "hit_spans": "_spans", "item_ids": "_items"})
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in again.schema)
-        again = again.mapInArrow(_searcher(shared, window), columns + fields[fields.rindex(", n_words"):])
+        again = again.mapInArrow(_searcher(shared, window), T.StructType(again.schema.fields + _FOUND.fields))
         return again.withColumns({
             "hit_spans": _merged(F.concat("_spans", "hit_spans")),
             "item_ids": F.array_sort(F.array_union("_items", "item_ids"))}).drop("_n", "_spans", "_items")

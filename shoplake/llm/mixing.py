@@ -162,14 +162,14 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
         F.array_sort(F.collect_list(F.struct("time", "at", "words"))).alias("runs"))  # bounded by the document's length
     runs = runs.groupBy("row_key").agg(F.collect_list("runs").alias("copies"))
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
-    taken = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text")).join(runs.withColumnRenamed("row_key", "_key"), "_key")
+    taken = docs.select(F.struct("*").alias("row"), words.alias("words"), F.xxhash64("doc_id", "source", "text").alias("row_key")).join(runs, "row_key")
 
     def cut(run):
-        piece = F.array_join(F.slice("_words", (run["at"] + 1).cast("int"), run["words"].cast("int")), "")
+        piece = F.array_join(F.slice("words", (run["at"] + 1).cast("int"), run["words"].cast("int")), "")
         return F.when(piece.rlike(r"[\x20\x09-\x0D]$"), piece).otherwise(F.concat(piece, F.lit(" ")))
 
-    taken = taken.withColumn("_words", words).withColumn(
-        "text", F.rtrim(F.array_join(F.transform(F.col("copies")[0], cut), "")))
+    text = F.rtrim(F.array_join(F.transform(F.col("copies")[0], cut), ""))
+    row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        taken = taken.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return taken.select(docs.columns)
+        row = row.withField("n_chars", F.char_length(text).cast(docs.schema["n_chars"].dataType))
+    return taken.select(row.alias("row")).select("row.*")

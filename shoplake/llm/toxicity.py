@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.llm.storage import stored
 from shoplake.llm.words import mix, texts_of, word_hashes
@@ -98,8 +99,7 @@ def score_toxicity(docs: DataFrame, model: DataFrame) -> DataFrame:
     docs = docs.drop("score")
     rows = model.toPandas()  # at most 2 ** BITS weights
     shared = docs.sparkSession.sparkContext.broadcast((rows["feature"].to_numpy(np.int64), rows["weight"].to_numpy(float)))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(_scorer(shared), f"{fields}, score double")
+    return docs.mapInArrow(_scorer(shared), T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
 
 
 def held_out(doc_id) -> F.Column:
