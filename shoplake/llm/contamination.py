@@ -26,7 +26,9 @@ from shoplake.llm.words import texts_of
 
 WINDOW = 10
 ITEMS_PER_PASS = 20_000
-_FOUND = T.StructType.fromDDL("n_words bigint, hit_spans array<struct<start:bigint,end:bigint>>, item_ids array<string>")
+_SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
+_FOUND = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("hit_spans", T.ArrayType(_SPAN)),
+                       T.StructField("item_ids", T.ArrayType(T.StringType()))])
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
