@@ -27,11 +27,12 @@ def is_blank(col: Column) -> Column:
 
 def contains_ci(cols: list[Column] | Column, text: str) -> Column:
     """Case-insensitive substring test over one or more columns, as a SQL
-    ``LIKE '%text%'``: ``%`` and ``_`` inside ``text`` act as wildcards.  A null
-    column never matches."""
+    ``LIKE '%text%'``: ``%`` and ``_`` inside ``text`` act as wildcards, a backslash
+    stands for itself.  A null column never matches."""
     if isinstance(cols, Column):
         cols = [cols]
-    pattern = f"%{text}%"
+    escaped = text.replace("\\", "\\\\")
+    pattern = f"%{escaped}%"
     cond = None
     for c in cols:
         term = F.coalesce(c.ilike(pattern), F.lit(False))

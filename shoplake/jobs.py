@@ -17,9 +17,10 @@ from shoplake.plans.changes import content
 from shoplake.plans.changes import orders as order_changes
 from shoplake.plans.changes import products as product_changes
 from shoplake.plans.changes import users as user_changes
+from shoplake.plans.changes.common import Changes
 from shoplake.session import scratch_path
 from shoplake.sources import commands, export, seed
-from shoplake.sources.tables import Store, load_shop_tables as table_report, snapshot
+from shoplake.sources.tables import Store, load_shop_tables as table_report, snapshot, write_tables
 from shoplake.streaming import carts as cart_stream
 from shoplake.streaming import ratings as ratings_stream
 from shoplake.streaming import stock as stock_stream
@@ -29,6 +30,13 @@ def _store(spark: SparkSession, path: str) -> Store:
     return Store.open(spark, path)
 
 
+def _applied(spark: SparkSession, changes: Changes) -> DataFrame:
+    """Write the new versions of the changed tables to a folder of their own and
+    return what was decided."""
+    write_tables(changes.tables, scratch_path(spark, "changes"))
+    return changes.outcomes
+
+
 # Reports -------------------------------------------------------------------
 
 def dashboard_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -196,7 +204,7 @@ def wishlist_flags(spark: SparkSession, path: str) -> DataFrame:
 # Changes driven by the request log -------------------------------------------
 
 def create_products(spark: SparkSession, path: str) -> DataFrame:
-    return product_changes.create_products(_store(spark, path)).outcomes
+    return _applied(spark, product_changes.create_products(_store(spark, path)))
 
 
 def explode_product_children(spark: SparkSession, path: str) -> DataFrame:
@@ -204,35 +212,35 @@ def explode_product_children(spark: SparkSession, path: str) -> DataFrame:
 
 
 def patch_products(spark: SparkSession, path: str) -> DataFrame:
-    return product_changes.patch_products(_store(spark, path)).outcomes
+    return _applied(spark, product_changes.patch_products(_store(spark, path)))
 
 
 def replace_product_children(spark: SparkSession, path: str) -> DataFrame:
-    return product_changes.replace_product_children(_store(spark, path)).outcomes
+    return _applied(spark, product_changes.replace_product_children(_store(spark, path)))
 
 
 def deactivate_products(spark: SparkSession, path: str) -> DataFrame:
-    return product_changes.deactivate_products(_store(spark, path)).outcomes
+    return _applied(spark, product_changes.deactivate_products(_store(spark, path)))
 
 
 def add_reviews(spark: SparkSession, path: str) -> DataFrame:
-    return product_changes.add_reviews(_store(spark, path)).outcomes
+    return _applied(spark, product_changes.add_reviews(_store(spark, path)))
 
 
 def refresh_ratings(spark: SparkSession, path: str) -> DataFrame:
-    return product_changes.refresh_ratings(_store(spark, path)).outcomes
+    return _applied(spark, product_changes.refresh_ratings(_store(spark, path)))
 
 
 def create_categories(spark: SparkSession, path: str) -> DataFrame:
-    return catalog_changes.create_categories(_store(spark, path)).outcomes
+    return _applied(spark, catalog_changes.create_categories(_store(spark, path)))
 
 
 def patch_categories(spark: SparkSession, path: str) -> DataFrame:
-    return catalog_changes.patch_categories(_store(spark, path)).outcomes
+    return _applied(spark, catalog_changes.patch_categories(_store(spark, path)))
 
 
 def deactivate_categories(spark: SparkSession, path: str) -> DataFrame:
-    return catalog_changes.deactivate_categories(_store(spark, path)).outcomes
+    return _applied(spark, catalog_changes.deactivate_categories(_store(spark, path)))
 
 
 def checkout_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -248,55 +256,55 @@ def decrement_stock(spark: SparkSession, path: str) -> DataFrame:
 
 
 def set_order_status(spark: SparkSession, path: str) -> DataFrame:
-    return order_changes.set_order_status(_store(spark, path)).outcomes
+    return _applied(spark, order_changes.set_order_status(_store(spark, path)))
 
 
 def cancel_orders(spark: SparkSession, path: str) -> DataFrame:
-    return order_changes.cancel_orders(_store(spark, path)).outcomes
+    return _applied(spark, order_changes.cancel_orders(_store(spark, path)))
 
 
 def resolve_cart_sessions(spark: SparkSession, path: str) -> DataFrame:
-    return cart_changes.resolve_cart_sessions(_store(spark, path)).outcomes
+    return _applied(spark, cart_changes.resolve_cart_sessions(_store(spark, path)))
 
 
 def add_to_cart(spark: SparkSession, path: str) -> DataFrame:
-    return cart_changes.add_to_cart(_store(spark, path)).outcomes
+    return _applied(spark, cart_changes.add_to_cart(_store(spark, path)))
 
 
 def set_cart_quantity(spark: SparkSession, path: str) -> DataFrame:
-    return cart_changes.set_cart_quantity(_store(spark, path)).outcomes
+    return _applied(spark, cart_changes.set_cart_quantity(_store(spark, path)))
 
 
 def remove_cart_items(spark: SparkSession, path: str) -> DataFrame:
-    return cart_changes.remove_cart_items(_store(spark, path)).outcomes
+    return _applied(spark, cart_changes.remove_cart_items(_store(spark, path)))
 
 
 def clear_carts(spark: SparkSession, path: str) -> DataFrame:
-    return cart_changes.clear_carts(_store(spark, path)).outcomes
+    return _applied(spark, cart_changes.clear_carts(_store(spark, path)))
 
 
 def merge_carts(spark: SparkSession, path: str) -> DataFrame:
-    return cart_changes.merge_carts(_store(spark, path)).outcomes
+    return _applied(spark, cart_changes.merge_carts(_store(spark, path)))
 
 
 def add_to_wishlist(spark: SparkSession, path: str) -> DataFrame:
-    return cart_changes.add_to_wishlist(_store(spark, path)).outcomes
+    return _applied(spark, cart_changes.add_to_wishlist(_store(spark, path)))
 
 
 def remove_from_wishlist(spark: SparkSession, path: str) -> DataFrame:
-    return cart_changes.remove_from_wishlist(_store(spark, path)).outcomes
+    return _applied(spark, cart_changes.remove_from_wishlist(_store(spark, path)))
 
 
 def register_users(spark: SparkSession, path: str) -> DataFrame:
-    return user_changes.register_users(_store(spark, path)).outcomes
+    return _applied(spark, user_changes.register_users(_store(spark, path)))
 
 
 def patch_profiles(spark: SparkSession, path: str) -> DataFrame:
-    return user_changes.patch_profiles(_store(spark, path)).outcomes
+    return _applied(spark, user_changes.patch_profiles(_store(spark, path)))
 
 
 def set_user_status(spark: SparkSession, path: str) -> DataFrame:
-    return user_changes.set_user_status(_store(spark, path)).outcomes
+    return _applied(spark, user_changes.set_user_status(_store(spark, path)))
 
 
 def create_blogs(spark: SparkSession, path: str) -> DataFrame:
@@ -316,11 +324,11 @@ def delete_blogs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def subscribe_emails(spark: SparkSession, path: str) -> DataFrame:
-    return content.subscribe_emails(_store(spark, path)).outcomes
+    return _applied(spark, content.subscribe_emails(_store(spark, path)))
 
 
 def submit_contacts(spark: SparkSession, path: str) -> DataFrame:
-    return content.submit_contacts(_store(spark, path)).outcomes
+    return _applied(spark, content.submit_contacts(_store(spark, path)))
 
 
 def blog_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -347,7 +355,7 @@ def price_checkout(spark: SparkSession, path: str) -> DataFrame:
 
 
 def settle_checkout(spark: SparkSession, path: str) -> DataFrame:
-    return checkout.settle_checkout(_store(spark, path)).outcomes
+    return _applied(spark, checkout.settle_checkout(_store(spark, path)))
 
 
 # Data quality ------------------------------------------------------------------
@@ -369,7 +377,7 @@ def audit_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
-    return quality.cascade_delete(_store(spark, path)).outcomes
+    return _applied(spark, quality.cascade_delete(_store(spark, path)))
 
 
 def product_slugs(spark: SparkSession, path: str) -> DataFrame:
@@ -402,7 +410,10 @@ def load_shop_tables(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_commands(spark: SparkSession, path: str) -> DataFrame:
-    return commands.ingest_states(_store(spark, path).command_log)
+    """Write one typed table per request kind and the set-aside rows; report each request."""
+    log = _store(spark, path).command_log
+    commands.write_commands(commands.typed_commands(log), scratch_path(spark, "commands"))
+    return commands.ingest_states(log)
 
 
 def export_product_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -46,7 +46,7 @@ def capped_fold(requests: DataFrame, line: Sequence[str], order_col: str, delta_
         "_steps",
         F.sequence(F.lit(0), F.greatest(F.col("_cap"), F.lit(0))),
         lambda arr, s: F.transform(
-            arr, lambda u: F.when(s["d"].isNotNull() & (u + s["d"] <= F.col("_cap")), u + s["d"]).otherwise(u)),
+            arr, lambda u: F.when(s["d"].isNotNull() & (s["d"] <= F.col("_cap") - u), u + s["d"]).otherwise(u)),
     )
     # A line's first chunk starts empty, and its last chunk's effect is not
     # needed; tables are built only for lines spanning several chunks.
@@ -76,7 +76,7 @@ def capped_fold(requests: DataFrame, line: Sequence[str], order_col: str, delta_
             F.struct(F.col("_u0").alias("u"),
                      F.array().cast("array<struct<o:bigint,a:boolean,u:int>>").alias("out")),
             lambda acc, s: F.when(
-                s["d"].isNotNull() & (acc["u"] + s["d"] <= F.col("_cap")),
+                s["d"].isNotNull() & (s["d"] <= F.col("_cap") - acc["u"]),
                 F.struct((acc["u"] + s["d"]).alias("u"),
                          F.concat(acc["out"], F.array(F.struct(s["o"].cast("bigint").alias("o"), F.lit(True).alias("a"),
                                                                (acc["u"] + s["d"]).alias("u")))).alias("out")),

@@ -75,7 +75,7 @@ def deactivate_categories(store: Store) -> Changes:
     r = r.join(busy, r["category_id"] == busy["_busy"], "left")
     r = r.withColumn("accepted", F.col("ok") & F.col("actor_ok") & F.col("cat_found") & F.col("_busy").isNull())
     outcomes = r.select("seq", "category_id", "accepted")
-    done = r.filter("accepted").groupBy(F.col("category_id").alias("id")).agg(F.max("ts").alias("_ts"))
+    done = r.filter("accepted").groupBy(F.col("category_id").alias("id")).agg(F.max_by("ts", "seq").alias("_ts"))
     old = store.categories
     categories = old.join(done, "id", "left").select(
         *[F.when(F.col("_ts").isNotNull(), F.lit("inactive")).otherwise(old["status"]).alias("status")

@@ -10,6 +10,8 @@ and a wrong type becomes a failed check rather than a failed job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,8 +119,10 @@ def requests(log: DataFrame, kind: str | tuple[str, ...], schema: T.StructType |
         F.coalesce(keys, F.array().cast("array<string>")).alias("keys"),
         F.from_json("payload", schema).alias("p"),
     )
-    # Jobs read their requests in several branches; parse the log once.
-    return share(parsed)
+    # Jobs read their requests in several branches; parse the log once.  The run's
+    # own mark keeps Spark from answering a later job, which may find new log
+    # files, from this one's cache.
+    return share(parsed.withColumn("_run", F.lit(uuid.uuid4().hex))).drop("_run")
 
 
 def has_key(name: str) -> F.Column:

@@ -46,6 +46,12 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
     return df.select(*cols)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever file system ``path`` names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -109,7 +115,7 @@ class Store:
             if self.root is None:
                 raise KeyError(name)
             path = table_path(self.root, name)
-            if name not in SHOP_TABLES and not os.path.exists(path):
+            if name not in SHOP_TABLES and not path_exists(self.spark, path):
                 self._tables[name] = empty_table(self.spark, name)
             else:
                 self._tables[name] = load_table(self.spark, name, path)

@@ -9,7 +9,6 @@ own folders, so a replayed batch reads exactly what it read the first time.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,17 +18,16 @@ from shoplake.operators.ids import assign_ids
 from shoplake.plans.changes.common import bool_or_false, mark_first, with_actor
 from shoplake.plans.changes.products import recompute_ratings
 from shoplake.sources.commands import PAYLOADS
-from shoplake.sources.tables import Store
+from shoplake.sources.tables import Store, path_exists
 from shoplake.streaming.common import batch_folder, latest_per_key, log_stream, overlay, run_available
 
 REVIEW_COLUMNS = ("id", "product_id", "user_id", "rating", "review_text", "status", "created_at", "updated_at")
 
 
 def _earlier(spark: SparkSession, folder: str, batch_id: int, like: DataFrame) -> DataFrame:
-    try:
-        prior = spark.read.parquet(folder).filter(F.col("batch") < batch_id).drop("batch")
-    except AnalysisException:
+    if not path_exists(spark, folder):
         return like.limit(0)
+    prior = spark.read.parquet(folder).filter(F.col("batch") < batch_id).drop("batch")
     return prior.select(*like.columns)
 
 
@@ -82,8 +80,7 @@ def stream_ratings(spark: SparkSession, source: str, store: Store, out: str, che
 def current_ratings(spark: SparkSession, store: Store, out: str) -> DataFrame:
     """Stored figures, replaced for every product a batch touched."""
     opening = store.products.select("id", "reviews_count", "rating")
-    try:
-        changed = latest_per_key(spark, f"{out}/ratings", ["id"], ["reviews_count", "rating"])
-    except AnalysisException:
+    if not path_exists(spark, f"{out}/ratings"):
         return opening
+    changed = latest_per_key(spark, f"{out}/ratings", ["id"], ["reviews_count", "rating"])
     return overlay(opening, changed, "id", ["reviews_count", "rating"])
