@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import carts, catalog, orders, quality, replay, reports
+from shoplake.plans import carts, catalog, orders, payments, quality, replay, reports
 from shoplake.plans.changes import carts as cart_changes
 from shoplake.plans.changes import catalog as catalog_changes
 from shoplake.plans.changes import checkout
@@ -20,11 +20,14 @@ from shoplake.plans.changes import users as user_changes
 from shoplake.plans.changes.common import Changes
 from shoplake.session import scratch_path
 from shoplake.sources import commands, export, seed
-from shoplake.sources.tables import Store, load_shop_tables as table_report, snapshot, write_tables
+from shoplake.sources.tables import Store, load_shop_tables as table_report, load_table, snapshot, table_path, write_tables
 from shoplake.streaming import carts as cart_stream
 from shoplake.streaming import ratings as ratings_stream
 from shoplake.streaming import stock as stock_stream
 
+# Where the shop's own copy of order messages goes; a reserved example address.
+ADMIN_EMAIL = "admin@shop.example"
+
 
 def _store(spark: SparkSession, path: str) -> Store:
     return Store.open(spark, path)
@@ -129,7 +132,25 @@ def page_info(spark: SparkSession, path: str) -> DataFrame:
 
 
 def product_documents(spark: SparkSession, path: str) -> DataFrame:
-    return catalog.product_documents(_store(spark, path))
+    documents = catalog.product_documents(_store(spark, path))
+    export.export_json(documents, scratch_path(spark, "documents"))
+    return documents
+
+
+def publish_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the product requests, write the tables they change and, from those, every
+    active product's page as JSON."""
+    store = _store(spark, path)
+    changes = product_changes.update_catalog(store)
+    folder = write_tables(changes.tables, scratch_path(spark, "catalog"))
+    written = {name: load_table(spark, name, table_path(folder, name)) for name in changes.tables}
+    pages = catalog.catalog_pages(store.with_tables(**written))
+    export.export_json(pages, scratch_path(spark, "catalog-pages"))
+    return pages
+
+
+def bought_together(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.bought_together(_store(spark, path))
 
 
 def featured_products(spark: SparkSession, path: str) -> DataFrame:
@@ -179,7 +200,22 @@ def user_profiles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_confirmations(spark: SparkSession, path: str) -> DataFrame:
-    return orders.order_confirmations(_store(spark, path))
+    confirmations = orders.order_confirmations(_store(spark, path))
+    _queue(spark, confirmations)
+    return confirmations
+
+
+def _queue(spark: SparkSession, confirmations: DataFrame) -> None:
+    """Write the messages to the admin and the buyers to an outbox table."""
+    orders.write_outbox(orders.outbox_messages(confirmations, ADMIN_EMAIL), scratch_path(spark, "outbox"))
+
+
+def order_receipts(spark: SparkSession, path: str) -> DataFrame:
+    return payments.order_receipts(_store(spark, path))
+
+
+def reconcile_orders(spark: SparkSession, path: str) -> DataFrame:
+    return payments.reconcile_orders(_store(spark, path))
 
 
 # Carts and wishlists -------------------------------------------------------
@@ -243,16 +279,25 @@ def deactivate_categories(spark: SparkSession, path: str) -> DataFrame:
     return _applied(spark, catalog_changes.deactivate_categories(_store(spark, path)))
 
 
+def _checked_out(spark: SparkSession, path: str) -> Changes:
+    """Place the orders and write the new orders, lines and stock."""
+    changes = order_changes.checkout(_store(spark, path))
+    write_tables({name: changes.tables[name] for name in ("shop_orders", "order_items", "products")}, scratch_path(spark, "changes"))
+    return changes
+
+
 def checkout_orders(spark: SparkSession, path: str) -> DataFrame:
-    return order_changes.checkout_orders(_store(spark, path))
+    changes = _checked_out(spark, path)
+    _queue(spark, changes.tables["confirmations"])
+    return changes.outcomes
 
 
 def place_orders(spark: SparkSession, path: str) -> DataFrame:
-    return order_changes.place_orders(_store(spark, path))
+    return _checked_out(spark, path).tables["headers"]
 
 
 def decrement_stock(spark: SparkSession, path: str) -> DataFrame:
-    return order_changes.decrement_stock(_store(spark, path))
+    return _checked_out(spark, path).tables["stock"]
 
 
 def set_order_status(spark: SparkSession, path: str) -> DataFrame:
@@ -312,7 +357,7 @@ def create_blogs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sync_blog_tags(spark: SparkSession, path: str) -> DataFrame:
-    return content.sync_blog_tags(_store(spark, path))
+    return _applied(spark, content.sync_blog_tags(_store(spark, path)))
 
 
 def patch_blogs(spark: SparkSession, path: str) -> DataFrame:
@@ -422,7 +467,9 @@ def export_product_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def seed_catalog_if_empty(spark: SparkSession, path: str) -> DataFrame:
-    return seed.seed_report(_store(spark, path))
+    store = _store(spark, path)
+    seed.seed_if_empty(store, scratch_path(spark, "seed"))
+    return seed.seed_report(store)
 
 
 def replay_command_log(spark: SparkSession, path: str) -> DataFrame:

@@ -28,6 +28,12 @@ def ordered_children(children: DataFrame, key: str, sort_keys: Sequence[Column],
     )
 
 
+def children_of(children: DataFrame, key: str, parents: DataFrame, parent_key: str = "id") -> DataFrame:
+    """The child rows of ``parents``: chosen before they are grouped, so that a page of
+    parents costs no aggregate over all children."""
+    return children.join(parents.select(F.col(parent_key).alias(key)), key, "left_semi")
+
+
 def attach(parent: DataFrame, nested: DataFrame, key_left: str, key_right: str,
            alias: str, empty: Column) -> DataFrame:
     """Left-join a nested child aggregate and turn a missing one into ``empty``."""

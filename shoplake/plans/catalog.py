@@ -133,7 +133,7 @@ def featured_products(store: Store, n: int = 3) -> DataFrame:
     best = top_k(p, [F.col("rating").desc_nulls_last(), F.col("created_at").desc_nulls_last(),
                      F.col("id")], n)
     best = with_category_name(best, store)
-    best = with_primary_image(best, store.product_images)
+    best = with_primary_image(best, store.product_images, few=True)
     return best.orderBy(F.col("rating").desc_nulls_last(), F.col("created_at").desc_nulls_last(),
                         F.col("id")).select("id", "name", "price", "rating", "badge", "category_name", "image")
 
@@ -178,6 +178,33 @@ def product_detail(store: Store, viewer_id: int | None = None, slugs: DataFrame
                         "specifications", "review_ids", "wishlisted")
 
 
+def catalog_pages(store: Store) -> DataFrame:
+    """The page of every active product: category, images, features and specifications."""
+    p = with_category_name(store.products.filter(F.col("status") == "active").select("id", "name", "price", "category_id"), store)
+    p = attach(p, product_image_urls(store), "id", "product_id", "image_urls", F.array().cast("array<string>"))
+    features = ordered_children(store.product_features, "product_id", [F.col("display_order"), F.col("id")],
+                                F.col("feature_text"), "features")
+    p = attach(p, features, "id", "product_id", "features", F.array().cast("array<string>"))
+    p = attach(p, product_spec_maps(store), "id", "product_id", "specifications", F.create_map().cast("map<string,string>"))
+    return p.select("id", "name", "price", "category_name", "image_urls", "features", "specifications")
+
+
+def bought_together(store: Store, n: int = 5) -> DataFrame:
+    """For each active product, the ``n`` active products that share most orders with it.
+
+    Each pair is counted once per order, with the lower id first, and only then listed
+    for both of its products."""
+    active = store.products.filter(F.col("status") == "active").select(F.col("id").alias("product_id"))
+    bought = store.order_items.select("order_id", "product_id").join(active, "product_id", "left_semi").distinct()
+    pairs = bought.withColumnRenamed("product_id", "a").join(bought.withColumnRenamed("product_id", "b"), "order_id") \
+        .filter("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
+    both = pairs.select(F.explode(F.array(
+        F.struct(F.col("a").alias("product_id"), F.col("b").alias("partner_id")),
+        F.struct(F.col("b").alias("product_id"), F.col("a").alias("partner_id")))).alias("x"), "orders").select("x.*", "orders")
+    best = rank_within(both, ["product_id"], [F.col("orders").desc(), F.col("partner_id")], n, rank_col="place")
+    return best.select("product_id", F.col("place").cast("int"), "partner_id", "orders")
+
+
 def _active_count_by_category(store: Store) -> DataFrame:
     return (store.products.filter(F.col("status") == "active")
             .groupBy("category_id").agg(F.count(F.lit(1)).alias("product_count")))
@@ -262,6 +289,14 @@ LEFT JOIN img ON img.product_id = p.id
 WHERE p.status = 'active' AND c.status = 'active'
 """
 
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT i.order_id, i.product_id FROM order_items i JOIN products p ON p.id = i.product_id AND p.status = 'active'),
+     c AS (SELECT x.product_id, y.product_id AS partner_id, count(*) AS orders
+           FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY ALL)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY orders DESC, partner_id) AS INTEGER) AS place,
+       partner_id, orders FROM c QUALIFY place <= 5
+"""
+
 PRODUCT_DOCUMENTS_SQL = """
 WITH im AS (SELECT product_id,
                    list({'id': id, 'image_url': image_url, 'is_primary': is_primary, 'display_order': display_order}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import is_blank, strip
 from shoplake.functions.values import as_int
 from shoplake.operators.ids import assign_ids, next_id
+from shoplake.operators.materialize import materialize
 from shoplake.plans.changes.common import Changes, last_values, lookup, mark_first, with_actor
 from shoplake.sources.commands import requests
 from shoplake.sources.tables import Store
@@ -31,28 +33,44 @@ def create_categories(store: Store) -> Changes:
     return Changes(outcomes, {"categories": store.categories.unionByName(new)})
 
 
+def _free_names(renames: DataFrame, categories: DataFrame) -> DataFrame:
+    """``seq`` and ``free``: whether no other category holds the name when the request
+    arrives.
+
+    That depends on which earlier renames were accepted, so all are decided again
+    until nothing changes.  The first k decisions are final after k passes at most; a
+    few passes do unless long chains of categories wait for each other's names."""
+    start = categories.select(F.lit(-1).cast("bigint").alias("seq"), F.col("id").alias("category_id"),
+                              F.lower(strip(F.col("name"))).alias("name"))
+    decided = materialize(renames.withColumn("free", F.lit(True)))
+    before = (Window.unboundedPreceding, -1)
+    while True:
+        names = start.unionByName(decided.filter("free").drop("free"))
+        given_up = names.withColumn("name", F.lag("name").over(Window.partitionBy("category_id").orderBy("seq"))).filter("name is not null")
+        steps = (names.withColumn("held", F.lit(1)).unionByName(given_up.withColumn("held", F.lit(-1)))
+                 .withColumn("was", F.lit(None).cast("boolean"))
+                 .unionByName(decided.withColumnRenamed("free", "was").withColumn("held", F.lit(0))))
+        everyone = F.sum("held").over(Window.partitionBy("name").orderBy("seq").rangeBetween(*before))
+        itself = F.sum("held").over(Window.partitionBy("name", "category_id").orderBy("seq").rangeBetween(*before))
+        again = steps.withColumn("free", F.coalesce(everyone, F.lit(0)) == F.coalesce(itself, F.lit(0))).filter("was is not null")
+        again = materialize(again.select("seq", "category_id", "name", "free", "was"))
+        decided = again.drop("was")
+        if again.filter("free != was").isEmpty():
+            return decided.select("seq", "free")
+
+
 def patch_categories(store: Store) -> Changes:
-    """Rename or redescribe categories.  A name is refused when another
-    category held it before the batch, or an earlier accepted request claimed
-    it for another category; names freed in the batch are not reused in it."""
+    """Rename or redescribe categories.  A name is refused while another category
+    holds it; names given up by earlier requests are free again."""
     r = requests(store.command_log, "categories.update")
     r = with_actor(r, store, admin=True)
     r = r.withColumn("category_id", as_int(F.col("p.id"))).withColumn("name", strip(F.col("p.name")))
     r = lookup(r, store.categories, "category_id", "id", [], "cat_")
-    holders = store.categories.select(F.lower(F.col("name")).alias("_lname"), F.col("id").alias("_holder"))
-    r = r.withColumn("_lname", F.lower(F.col("name")))
-    taken = r.join(holders, "_lname").filter(F.col("_holder") != F.col("category_id")).select(
-        "seq").distinct().withColumn("_taken", F.lit(True))
-    r = r.join(taken, "seq", "left")
     named = F.col("p.name").isNotNull()
-    static_ok = (F.col("ok") & F.col("actor_ok") & F.col("cat_found")
-                 & (~named | (~is_blank(F.col("name")) & F.col("_taken").isNull())))
-    r = r.withColumn("static_ok", static_ok)
-    claims = (r.filter(F.col("static_ok") & named).groupBy("_lname")
-              .agg(F.min_by("category_id", "seq").alias("_claimant")))
-    r = r.join(claims, "_lname", "left")
-    r = r.withColumn("accepted", F.col("static_ok") & (~named | (F.col("_claimant") == F.col("category_id"))))
-    r = r.withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
+    r = r.withColumn("valid", F.col("ok") & F.col("actor_ok") & F.col("cat_found") & (~named | ~is_blank(F.col("name"))))
+    free = _free_names(r.filter(F.col("valid") & named).select("seq", "category_id", F.lower("name").alias("name")),
+                       store.categories)
+    r = r.join(free, "seq", "left").withColumn("accepted", F.col("valid") & (~named | F.coalesce("free", F.lit(False))))
     outcomes = r.select("seq", "category_id", "accepted")
     acc = r.filter("accepted").withColumn("description", strip(F.col("p.description"))).withColumn(
         "id", F.col("category_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from shoplake.functions.text import is_blank, strip
 from shoplake.functions.values import as_int, as_number, since_epoch
@@ -36,7 +37,7 @@ def _order_requests(store: Store) -> tuple[DataFrame, DataFrame]:
         "seq", "pos",
         as_int(F.col("it.product")).alias("product_id"),
         F.col("it.name").alias("product_name"),
-        as_number(F.col("it.price")).alias("product_price"),
+        as_number(F.col("it.price"), DecimalType(24, 8)).alias("product_price"),
         as_int(F.col("it.quantity"), "int").alias("quantity"),
     )
     lines = lookup(lines, store.products, "product_id", "id", [], "prod_")
@@ -58,10 +59,11 @@ def _order_requests(store: Store) -> tuple[DataFrame, DataFrame]:
 
 def checkout(store: Store) -> Changes:
     """Turn checkout requests into orders and lines, cut stock and build the
-    confirmation records, as one batch."""
+    confirmation records, as one batch.  Prices keep all their digits until a line's
+    total is rounded; an amount that its column can't hold is stored as null."""
     r, lines = _order_requests(store)
     acc = assign_ids(r.filter("accepted"), "seq", next_id(store.shop_orders), "order_id")
-    subtotal = F.col("subtotal").cast("decimal(20,2)")
+    subtotal = F.col("subtotal").try_cast("decimal(20,2)")
     outcomes = r.join(acc.select("seq", "order_id"), "seq", "left").select(
         "seq", "accepted", "order_id",
         F.when(F.col("accepted"), F.col("n_lines")).cast("int").alias("line_count"),
@@ -80,12 +82,12 @@ def checkout(store: Store) -> Changes:
         F.col("ts").alias("created_at"))
     new_lines = lines.join(acc.select("seq", "order_id", "ts"), "seq")
     new_lines = assign_ids(new_lines, "seq", next_id(store.order_items), "id", then=("pos",)).select(
-        "id", "order_id", "product_id", "product_name", F.col("product_price").cast("decimal(10,2)"),
-        "quantity", F.col("total_price").cast("decimal(10,2)").alias("total_price"),
+        "id", "order_id", "product_id", "product_name", F.col("product_price").try_cast("decimal(10,2)").alias("product_price"),
+        "quantity", F.col("total_price").try_cast("decimal(10,2)").alias("total_price"),
         F.col("ts").alias("created_at"))
     orders_new = headers.select(
-        F.col("order_id").alias("id"), "order_number", "user_id", "status", F.col("subtotal").cast("decimal(10,2)"),
-        "shipping_cost", "tax_amount", F.col("total_amount").cast("decimal(10,2)"), "shipping_address",
+        F.col("order_id").alias("id"), "order_number", "user_id", "status", F.col("subtotal").try_cast("decimal(10,2)").alias("subtotal"),
+        "shipping_cost", "tax_amount", F.col("total_amount").try_cast("decimal(10,2)").alias("total_amount"), "shipping_address",
         "shipping_city", "shipping_state", "shipping_zip_code", "shipping_method",
         F.lit(None).cast("string").alias("delivery_notes"), "created_at", F.col("created_at").alias("updated_at"))
     shop_orders = store.shop_orders.unionByName(orders_new)
@@ -160,15 +162,3 @@ def cancel_orders(store: Store) -> Changes:
         *[(p["stock"] + F.coalesce(F.col("_units"), F.lit(0))).cast("int").alias("stock") if c == "stock" else p[c]
           for c in p.columns])
     return Changes(outcomes, {"shop_orders": shop_orders, "products": restored})
-
-
-def checkout_orders(store: Store) -> DataFrame:
-    return checkout(store).outcomes
-
-
-def place_orders(store: Store) -> DataFrame:
-    return checkout(store).tables["headers"]
-
-
-def decrement_stock(store: Store) -> DataFrame:
-    return checkout(store).tables["stock"]

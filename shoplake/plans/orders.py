@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.text import contains_ci
 from shoplake.operators.images import primary_images
-from shoplake.operators.nesting import attach, newest_first_key, ordered_children
+from shoplake.operators.nesting import attach, children_of, newest_first_key, ordered_children
 from shoplake.operators.ranking import page, rank_within
 from shoplake.sources.tables import Store
 
@@ -58,7 +58,9 @@ def order_detail(store: Store, viewer_id: int | None = None, viewer_is_admin: bo
     if viewer_id is not None and not viewer_is_admin:
         o = o.filter(F.col("user_id") == viewer_id)
     o = o.select("id", "order_number", "user_id", "status", "total_amount", "created_at")
-    lines = store.order_items.join(o.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    lines = store.order_items
+    if orders is not None or viewer_id is not None:
+        lines = children_of(lines, "order_id", o)
     names = store.products.select(F.col("id").alias("_pid"), F.col("name").alias("_pname"))
     imgs = primary_images(store.product_images).withColumnRenamed("product_id", "_ipid")
     lines = (lines.join(names, lines["product_id"] == names["_pid"], "left")
@@ -84,7 +86,7 @@ def search_orders(store: Store, status: str = "all", search: str | None = None,
         o = o.filter(contains_ci([F.col("order_number"), F.col("customer_name"),
                                   F.col("customer_email")], search))
     top = page(o, _newest_first(), page_no, limit)
-    top = with_line_counts(top, store.order_items)
+    top = with_line_counts(top, children_of(store.order_items, "order_id", top))
     return top.select(F.col("rank").cast("int"), "id", "order_number", "status", "total_amount",
                       "created_at", "customer_name", "customer_email", "item_count")
 
@@ -99,7 +101,7 @@ def customer_spend(store: Store, search: str | None = None, role: str = "all",
     if search:
         u = u.filter(contains_ci([F.col("name"), F.col("email"), F.col("phone")], search))
     top = page(u, _newest_first(), page_no, limit)
-    spend = store.shop_orders.groupBy("user_id").agg(
+    spend = children_of(store.shop_orders, "user_id", top).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").alias("total_spent"))
     top = top.join(spend, top["id"] == spend["user_id"], "left")
     return top.select(F.col("rank").cast("int"), "id", "name", "email", "role", "status", "created_at",

@@ -144,7 +144,7 @@ def top_products_by_revenue(store: Store, n: int = 5) -> DataFrame:
         "revenue", F.col("units").cast("decimal(20,0)") * F.col("price")
     )
     ranked = top_k(joined, [F.col("revenue").desc_nulls_last(), F.col("id").asc()], n)
-    ranked = with_primary_image(ranked, store.product_images)
+    ranked = with_primary_image(ranked, store.product_images, few=True)
     # The join after the top-k may reorder its n rows; restore the ranking.
     return ranked.orderBy(F.col("revenue").desc_nulls_last(), F.col("id")).select(
         "id", "name",

@@ -131,7 +131,7 @@ def create_products(t):
         if ok:
             next_id += 1
             pid = next_id
-        out.append((r["seq"], ok, pid, badge, "active"))
+        out.append((r["seq"], ok, pid, badge if ok else None, "active" if ok else None))
     return out
 
 
@@ -217,6 +217,50 @@ def deactivate_products(t):
     return out
 
 
+def publish_catalog(t):
+    """Creates, updates and deletes one at a time on a copy of the products."""
+    ids = {seq: pid for seq, ok, pid, _, _ in create_products(t) if ok}
+    now = dict(t, products=[dict(p) for p in t["products"]])
+    rows = {p["id"]: p for p in now["products"]}
+    bodies = {}
+    events = [(r["seq"], kind, r) for kind in ("create", "update", "delete") for r in reqs(t, f"products.{kind}")]
+    for seq, kind, r in sorted(events, key=lambda e: e[0]):
+        p = r["p"]
+        if kind == "create" and seq in ids:
+            pid = ids[seq]
+            rows[pid] = {"id": pid, "name": trim(text(p["name"])), "price": money(to_num(p["price"])),
+                         "category_id": to_int(p["category_id"]), "status": "active"}
+            now["products"].append(rows[pid])
+            bodies[pid] = p
+        elif kind == "update" and _patch_ok(now, r):
+            row = rows[to_int(p["id"])]
+            for field, read in (("name", lambda v: trim(text(v))), ("price", lambda v: money(to_num(v))),
+                                ("category_id", to_int), ("status", text)):
+                if p.get(field) is not None:
+                    row[field] = read(p[field])
+            bodies[row["id"]] = p
+        elif kind == "delete" and p is not None and admin(t, r["actor_id"]) and to_int(p.get("id")) in rows:
+            rows[to_int(p["id"])]["status"] = "inactive"
+    cats = {c["id"]: c["name"] for c in t["categories"]}
+    images, specs = {}, {}
+    for i in sorted(t["product_images"], key=lambda i: (not i["is_primary"], i["display_order"] is None, i["display_order"] or 0, i["id"])):
+        images.setdefault(i["product_id"], []).append(i["image_url"])
+    for x in sorted(t["product_specifications"], key=lambda x: x["id"]):
+        specs.setdefault(x["product_id"], {})[x["spec_key"]] = x["spec_value"]
+    out = []
+    for pid, row in rows.items():
+        if row["status"] != "active":
+            continue
+        if pid in bodies:
+            b = bodies[pid]
+            own = ([text(x) for x in b.get("images") or []], [text(x) for x in b.get("features") or []],
+                   {k: text(v) for k, v in (b.get("specifications") or {}).items()})
+        else:
+            own = (images.get(pid, []), [], specs.get(pid, {}))
+        out.append((pid, row["name"], row["price"], cats.get(row["category_id"]), *own))
+    return out
+
+
 def add_reviews(t):
     prods = {p["id"] for p in t["products"] if p["status"] == "active"}
     pairs = {(x["user_id"], x["product_id"]) for x in t["product_reviews"]}
@@ -273,23 +317,17 @@ def create_categories(t):
 
 
 def patch_categories(t):
-    holder = {}
-    for c in t["categories"]:
-        holder.setdefault(c["name"].lower(), set()).add(c["id"])
-    cats = {c["id"] for c in t["categories"]}
-    claimed = {}
+    names = {c["id"]: trim(c["name"]).lower() for c in t["categories"]}
     out = []
     for r in reqs(t, "categories.update"):
         p = r["p"]
         cid = to_int(p.get("id")) if p is not None else None
-        ok = p is not None and admin(t, r["actor_id"]) and cid in cats
+        ok = p is not None and admin(t, r["actor_id"]) and cid in names
         if ok and p.get("name") is not None:
-            name = trim(text(p["name"]))
-            low = name.lower()
-            if name == "" or (holder.get(low, set()) - {cid}) or (low in claimed and claimed[low] != cid):
-                ok = False
-            else:
-                claimed[low] = cid
+            name = trim(text(p["name"])).lower()
+            ok = name != "" and all(held != name for c, held in names.items() if c != cid)
+            if ok:
+                names[cid] = name
         out.append((r["seq"], cid, ok))
     return out
 
@@ -320,7 +358,7 @@ def _order_lines(t, p):
         price, qty = to_num(it.get("price")), to_int(it.get("quantity"))
         if pid not in prods or name is None or price is None or qty is None:
             return None
-        lines.append((pid, text(name), money(price), qty))
+        lines.append((pid, text(name), price, qty))
     return lines
 
 
@@ -672,7 +710,7 @@ def _tags(tags):
     out, seen = [], set()
     for x in tags or []:
         name = trim(text(x))
-        if name and name.lower() not in seen:
+        if name is not None and name.lower() not in seen:
             seen.add(name.lower())
             out.append(name)
     return out
