@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 TEMPLATE_PAGES = 5       # least number of pages of a host that share a template part
 TEMPLATE_SHARE = 0.1     # and least share of the host's pages
+HOST_SPREAD = 64         # parts that the pages of each host are dealt to
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -171,5 +172,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         .filter(F.col("times") >= TEMPLATE_SHARE * F.col("pages")).select("host", "part")
     # A host has at most 1 / TEMPLATE_SHARE times as many template parts as a page has parts.
     by_host = template.groupBy("host").agg(F.collect_list("part").alias("template"))
-    return rows.join(by_host, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    # One host can have a third of all pages: each part of it gets a copy of the template.
+    by_host = by_host.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(HOST_SPREAD - 1))))
+    dealt = rows.withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SPREAD)).cast("int"))
+    return dealt.join(by_host, ["host", "deal"], "left").select("page_id", "url", "html", "template").mapInArrow(
         _extract, f"page_id {id_type}, url string, text string").withColumn("n_chars", F.char_length("text").cast("bigint"))
