@@ -22,7 +22,7 @@ from shoplake.llm.storage import stored
 from shoplake.llm.words import texts_of, word_hashes
 
 K1, B = 1.2, 0.75
-SHARD_ROWS = 8192
+SHARD_POSTINGS = 1_500_000
 BLOCK_ROWS = 64
 QUERY_TERMS_PER_PASS = 4_000_000
 
@@ -47,13 +47,15 @@ class ShardIndex:
 
     def __init__(self, ids: list, terms: list[np.ndarray], counts: list[np.ndarray], lengths: np.ndarray, mean_length: float):
         self.ids = np.array(ids)
-        rows = np.repeat(np.arange(len(ids)), [len(t) for t in terms])
-        term, count = np.concatenate(terms), np.concatenate(counts).astype(float)
-        order = np.lexsort((rows, term))
-        self.rows, term, count = rows[order], term[order], count[order]
-        self.part = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[self.rows] / mean_length))
-        self.terms, self.start = np.unique(term, return_index=True)
-        self.end = np.append(self.start[1:], len(term))
+        term = np.concatenate(terms)
+        order = np.argsort(term, kind="stable").astype(np.int32)  # rows stay in order within a term
+        term = term[order]
+        self.rows = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t in terms])[order]
+        self.part = np.concatenate(counts)[order].astype(float)
+        norm = K1 * (1 - B + B * lengths / mean_length)
+        self.part *= (K1 + 1) / (self.part + norm[self.rows])
+        self.start = np.flatnonzero(np.concatenate(([True], term[1:] != term[:-1])))
+        self.terms = term[self.start]
         # Highest part of each (term, block).
         block = self.rows // BLOCK_ROWS
         first = np.flatnonzero(np.concatenate(([True], (term[1:] != term[:-1]) | (block[1:] != block[:-1]))))
@@ -100,11 +102,12 @@ def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
 def _searcher(shared, mean_length: float, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answer(held):
-            rows = [row for row in held if len(row[2])]
-            if not rows:
+            if not held:
                 return
-            ids, _, terms, counts, lengths = zip(*[(r[0], r[1], r[2], r[3], r[4]) for r in rows])
-            index = ShardIndex(list(ids), list(terms), list(counts), np.array(lengths, dtype=float), mean_length)
+            ids, terms, counts, lengths = map(list, zip(*held))
+            held.clear()
+            index = ShardIndex(ids, terms, counts, np.array(lengths, dtype=float), mean_length)
+            del ids, terms, counts
             queries, out, scores = [], [], []
             for query, words, weights in shared.value:
                 found, score = index.top(words, weights, k)
@@ -121,7 +124,8 @@ def _searcher(shared, mean_length: float, k: int):
                 if columns[1][i].as_py() != shard:
                     yield from answer(held)
                     shard, held = columns[1][i].as_py(), []
-                held.append((columns[0][i].as_py(), shard, columns[2][i].values.to_numpy(), columns[3][i].values.to_numpy(), columns[4][i].as_py()))
+                if columns[4][i].as_py():
+                    held.append((columns[0][i].as_py(), columns[2][i].values.to_numpy(), columns[3][i].values.to_numpy(), columns[4][i].as_py()))
         yield from answer(held)
 
     return search
@@ -138,7 +142,7 @@ def search_top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     spark = docs.sparkSession
     schema = "doc_id bigint, terms array<bigint>, counts array<int>, n_words bigint"
     counted = stored(docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(_term_counts, schema), "term-counts")
-    total = counted.agg(F.count("*").alias("rows"), F.avg("n_words").alias("mean")).first()
+    total = counted.agg(F.count("*").alias("rows"), F.avg("n_words").alias("mean"), F.sum(F.size("terms")).alias("postings")).first()
     asked = queries.filter("query_id is not null").select(F.col("query_id").alias("doc_id"), "text").mapInArrow(_term_counts, schema)
     asked = asked.select(F.col("doc_id").alias("query_id"), F.explode("terms").alias("term"))
     frequency = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
@@ -146,7 +150,7 @@ def search_top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     weighted = stored(asked.join(frequency, "term").groupBy("query_id").agg(
         F.collect_list("term").alias("terms"), F.collect_list(weight).alias("weights")), "query-terms")
 
-    shards = max(-(-total["rows"] // SHARD_ROWS), 1)
+    shards = max(-(-(total["postings"] or 0) // SHARD_POSTINGS), 1)
     dealt = counted.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).repartition(shards, "shard").sortWithinPartitions("shard")
     found, held, size = None, [], 0
 
