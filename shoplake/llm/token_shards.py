@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,13 +25,13 @@ from shoplake.session import scratch_path
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 4096
-SPREAD = 4096
 ROUNDS = 4
 # How the vocabulary's byte-pair merges expect a text to be split.  The second form is
 # faster and splits alike where no two white space characters follow each other.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPLIT_SINGLE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 _DOUBLE_SPACE = re.compile(r"\s\s")
+_NO_TOKENS = np.empty(0, dtype=np.uint16)
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -59,35 +60,52 @@ def _encoder(vocabulary: bytes):
 
 def _counter(shared):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(shared.value)
+        """Number the tokens of a partition.  ``check`` depends on all its tokens so far."""
+        encode, inside, check = _encoder(shared.value), 0, 0
         for batch in batches:
-            sizes = [len(encode(text)) if text else 0 for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64())],
-                                             ["doc_id", "row_key", "n_tokens"])
+            sizes, before, checks = [], [], []
+            for text in batch.column("text").to_pylist():
+                tokens = encode(text) if text else _NO_TOKENS
+                check = zlib.crc32(tokens, check)
+                sizes.append(len(tokens))
+                before.append(inside)
+                checks.append(check)
+                inside += len(tokens)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("part"), pa.array(sizes, pa.int64()), pa.array(before, pa.int64()), pa.array(checks, pa.int64())],
+                ["doc_id", "part", "n_tokens", "inside", "check"])
 
     return count
 
 
-def _cutter(shared, length: int):
+def _cutter(shared, parts, length: int, total: int, key: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut each text's tokens where sequences end."""
-        encode = _encoder(shared.value)
+        """Cut each text's tokens where sequences end and send the pieces to their slots."""
+        encode, part, at, check, checks = _encoder(shared.value), None, 0, 0, 0
         for batch in batches:
+            if part is None and len(batch):
+                part = batch.column("part")[0].as_py()
+                at = parts.value.get(part, (0, 0))[0]
             for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
                 sequences, offsets, pieces = [], [], []
-                for text, first in zip(part.column("text").to_pylist(), part.column("first").to_pylist()):
-                    tokens, at = encode(text), 0
-                    while at < len(tokens):
-                        sequence, offset = divmod(first + at, length)
-                        piece = tokens[at : at + length - offset]
+                for text in batch.column("text").slice(i, 256).to_pylist():
+                    tokens = encode(text) if text else _NO_TOKENS
+                    check = zlib.crc32(tokens, check)
+                    checks += check
+                    done = 0
+                    while done < len(tokens):
+                        sequence, offset = divmod(at, length)
+                        piece = tokens[done : done + length - offset]
                         sequences.append(sequence)
                         offsets.append(offset)
                         pieces.append(piece.tobytes())
+                        done += len(piece)
                         at += len(piece)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(sequences, pa.int64()), pa.array(offsets, pa.int32()), pa.array(pieces, pa.binary())],
-                    ["sequence", "offset", "tokens"])
+                    [pa.array(permute(np.array(sequences, dtype=np.int64), total, key)), pa.array(offsets, pa.int32()), pa.array(pieces, pa.binary())],
+                    ["slot", "offset", "tokens"])
+        if part is not None and parts.value.get(part, (0, 0))[1] != checks:
+            raise ValueError("the documents came in another order when read again; write them to a table first")
 
     return cut
 
@@ -161,31 +179,28 @@ def write_token_shards(docs: DataFrame, vocabulary: bytes, folder: str | None =
     the corpus, from which sequence and slot follow.
 
     ``shard=k/`` holds one file.  Each record is ``sequence_tokens`` little-endian 16-bit
-    ids and a line feed; ids 65535 fill up the last sequence.  Documents are laid in
-    hashed order, so the same rows give the same shards.  Null and empty texts have no
-    tokens and a null ``first``.  Repeated rows are written once each."""
+    ids and a line feed; ids 65535 fill up the last sequence.  Null and empty texts have
+    no tokens and a null ``first``.  Repeated rows are written once each.
+
+    Documents are laid in the order in which ``docs`` gives them.  They are read twice,
+    to count and to write, so that texts need no shuffle.  A table of files gives the
+    same order both times; if ``docs`` does not, the second reading fails."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    counted = stored(rows.mapInArrow(_counter(shared), f"doc_id {id_type}, row_key bigint, n_tokens bigint"), "token-counts")
-
-    part = F.pmod("row_key", F.lit(SPREAD)).cast("int")
-    sizes = counted.groupBy(part.alias("part")).agg(F.sum("n_tokens").alias("tokens"))
-    earlier = Window.partitionBy().orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # SPREAD rows
-    starts = sizes.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("part").orderBy("row_key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    laid = stored(counted.withColumn("part", part).withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).join(
-        F.broadcast(starts), "part").select("doc_id", "row_key", "n_tokens", F.when(
-            F.col("n_tokens") > 0, F.col("start") + F.col("inside")).alias("first")), "token-places")
-    tokens = laid.agg(F.sum("n_tokens")).first()[0] or 0
-    total = -(-tokens // sequence_tokens)
-
-    # Rows with one key are equal; the text goes to each of their places.
-    placed = rows.select("row_key", "text").dropDuplicates(["row_key"]) if _repeats(laid) else rows.select("row_key", "text")
-    pieces = placed.join(laid.filter("n_tokens > 0").select("row_key", "first"), "row_key").mapInArrow(
-        _cutter(shared, sequence_tokens), "sequence bigint, offset int, tokens binary")
-    slots = pieces.mapInArrow(_placer(total, key), "slot bigint, offset int, tokens binary").withColumn(
+    rows = docs.select("doc_id", "text", F.spark_partition_id().alias("part"))
+    counted = stored(rows.mapInArrow(_counter(shared), f"doc_id {id_type}, part int, n_tokens bigint, inside bigint, check bigint"), "token-counts")
+
+    sizes = counted.groupBy("part").agg(F.sum("n_tokens").alias("tokens"), F.sum("check").alias("checks"))
+    earlier = Window.partitionBy().orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    starts = sizes.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"), "tokens", "checks").collect()
+    total = -(-sum(r["tokens"] for r in starts) // sequence_tokens)
+    parts = spark.sparkContext.broadcast({r["part"]: (r["start"], r["checks"]) for r in starts})
+    first = F.when(F.col("n_tokens") > 0, F.col("start") + F.col("inside")).alias("first")
+    places = spark.createDataFrame([(r["part"], r["start"]) for r in starts], "part int, start bigint")
+    laid = counted.join(F.broadcast(places), "part").select("doc_id", "n_tokens", first)
+
+    slots = rows.mapInArrow(_cutter(shared, parts, sequence_tokens, total, key), "slot bigint, offset int, tokens binary").withColumn(
         "shard", F.expr(f"int(slot div {shard_sequences})"))
     shards = max(-(-total // shard_sequences), 1)
     records = slots.repartition(shards, "shard").sortWithinPartitions("shard", "slot", "offset").select(
@@ -193,11 +208,7 @@ def write_token_shards(docs: DataFrame, vocabulary: bytes, folder: str | None =
     folder = folder or scratch_path(spark, "token-shards")
     # The text writer puts a string's bytes down as they are, followed by the line feed.
     records.select("shard", F.col("record").cast("string").alias("value")).write.partitionBy("shard").text(folder)
-    return folder, laid.select("doc_id", "n_tokens", "first")
-
-
-def _repeats(laid: DataFrame) -> bool:
-    return bool(laid.groupBy("row_key").count().filter("count > 1").take(1))
+    return folder, laid
 
 
 def read_slots(spark: SparkSession, folder: str, first: int, count: int, sequence_tokens: int = SEQUENCE_TOKENS,
