@@ -151,7 +151,7 @@ def search_top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         F.collect_list("term").alias("terms"), F.collect_list(weight).alias("weights")), "query-terms")
 
     shards = max(-(-(total["postings"] or 0) // SHARD_POSTINGS), 1)
-    dealt = counted.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).repartition(shards, "shard").sortWithinPartitions("shard")
+    dealt = counted.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).repartitionById(shards, "shard").sortWithinPartitions("shard")
     found, held, size = None, [], 0
 
     def answered(block):

@@ -203,7 +203,7 @@ def write_token_shards(docs: DataFrame, vocabulary: bytes, folder: str | None =
     slots = rows.mapInArrow(_cutter(shared, parts, sequence_tokens, total, key), "slot bigint, offset int, tokens binary").withColumn(
         "shard", F.expr(f"int(slot div {shard_sequences})"))
     shards = max(-(-total // shard_sequences), 1)
-    records = slots.repartition(shards, "shard").sortWithinPartitions("shard", "slot", "offset").select(
+    records = slots.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot", "offset").select(
         "shard", "slot", "tokens").mapInArrow(_joiner(sequence_tokens), "shard int, record binary")
     folder = folder or scratch_path(spark, "token-shards")
     # The text writer puts a string's bytes down as they are, followed by the line feed.
