@@ -72,6 +72,22 @@ def global_rank(df: DataFrame, bucket: Column, order: Sequence[Column], rank_col
         "_bucket", "_offset", "_local")
 
 
+def rank_by_text(df: DataFrame, keys: Sequence[str], text: Column, then: Sequence[Column],
+                 rank_col: str = "rank", beginning: int = 4) -> DataFrame:
+    """1-based rank of every row within ``keys`` by ``text`` (nulls first) and ``then``,
+    without sorting a whole key in one task.
+
+    Rows are numbered among those whose text begins with the same few characters
+    and shifted by the number of rows with earlier beginnings."""
+    keyed = df.withColumn("_begins", F.coalesce(F.substring(text, 1, beginning), F.lit("")))
+    sizes = keyed.groupBy(*keys, "_begins").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_begins").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_begins", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(*keys, "_begins").orderBy(text.asc_nulls_first(), *then))
+    return keyed.withColumn("_local", local).join(offsets, [*keys, "_begins"]).withColumn(
+        rank_col, F.col("_offset") + F.col("_local")).drop("_begins", "_offset", "_local")
+
+
 def newest_first_bucket(ts: Column) -> Column:
     """A ``global_rank`` bucket for newest-first orders: minus the day number,
     with null times in a last bucket of their own."""

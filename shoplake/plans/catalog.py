@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.text import contains_ci
 from shoplake.operators.images import primary_images, with_primary_image
 from shoplake.operators.nesting import attach, latest_value_map, ordered_children
-from shoplake.operators.ranking import page, rank_within, top_k
+from shoplake.operators.ranking import page, rank_by_text, rank_within, top_k
 from shoplake.sources.tables import Store
 
 SORT_FIELDS = ("name", "price", "rating", "created_at")
@@ -226,8 +226,7 @@ def category_products(store: Store) -> DataFrame:
     p = store.products.filter(F.col("status") == "active").select(
         F.col("id").alias("product_id"), F.col("name").alias("product_name"), "price", "category_id")
     rows = p.join(cats, "category_id")
-    rows = rank_within(rows, ["category_id"], [F.lower(F.col("product_name")), F.col("product_id")],
-                       rank_col="position")
+    rows = rank_by_text(rows, ["category_id"], F.lower(F.col("product_name")), [F.col("product_id")], rank_col="position")
     rows = with_primary_image(rows, store.product_images, key="product_id")
     return rows.select("category_id", "category_name", F.col("position").cast("int"), "product_id",
                        "product_name", "price", "image")

@@ -21,6 +21,12 @@ class Changes:
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def actor_key(r: DataFrame) -> Column:
+    """The actor of a request as a join key.  Guests have no account: each of their
+    requests gets a key of its own below zero, so a shuffle spreads them evenly."""
+    return F.coalesce(r["actor_id"], -1 - r["seq"])
+
+
 def with_actor(r: DataFrame, store: Store, admin: bool = False, alias: str = "actor_ok") -> DataFrame:
     """Flag requests whose actor is an active account (and an admin when
     ``admin``).  Admins are few, so that side stays small."""
@@ -28,8 +34,8 @@ def with_actor(r: DataFrame, store: Store, admin: bool = False, alias: str = "ac
     if admin:
         users = users.filter(F.col("role") == "admin")
     ok = users.select(F.col("id").alias("_actor")).withColumn(alias, F.lit(True))
-    return (r.join(ok, r["actor_id"] == ok["_actor"], "left").drop("_actor")
-            .withColumn(alias, F.coalesce(F.col(alias), F.lit(False))))
+    return (r.join(ok, actor_key(r) == ok["_actor"], "left").drop("_actor")
+            .withColumn(alias, F.coalesce(F.col("actor_id").isNotNull() & F.col(alias), F.lit(False))))
 
 
 def lookup(r: DataFrame, table: DataFrame, left_key: Column | str, right_key: str,

@@ -1,8 +1,8 @@
 """Replaying the whole request log onto a shop snapshot.
 
 Requests are applied kind by kind in an order that respects their
-dependencies (accounts, then catalog, then orders, reviews, wishlists, carts,
-payments and content); within a kind every request is decided in arrival
+dependencies (accounts, then catalog, then orders, stock movements, reviews, wishlists,
+carts, payments and content); within a kind every request is decided in arrival
 order by its change job.  The tables a step changes are written to a fresh
 folder after it, which keeps query plans short and lets a lost executor
 recompute from the last written state rather than from the start.
@@ -21,6 +21,16 @@ from shoplake.plans.changes.common import Changes
 from shoplake.sources.commands import distinct_requests
 from shoplake.sources.schemas import SHOP_TABLES
 from shoplake.sources.tables import Store, load_table, table_path, write_tables
+from shoplake.streaming.stock import moved_stock
+
+
+def move_stock(store: Store) -> Changes:
+    """Add every stock movement, counted once per event, to its product's stock."""
+    products, moved = store.products, moved_stock(store.command_log)
+    after = (F.col("stock") + F.coalesce(F.col("moved"), F.lit(0))).cast("int")
+    changed = products.join(moved, products["id"] == moved["product_id"], "left").withColumn("stock", after)
+    return Changes(moved, {"products": changed.select(*products.columns)})
+
 
 STEPS: list[list[tuple[str, Callable[[Store], Changes]]]] = [
     [("users.register", users.register_users), ("users.status", users.set_user_status),
@@ -30,7 +40,8 @@ STEPS: list[list[tuple[str, Callable[[Store], Changes]]]] = [
      ("products.update children", products.replace_product_children),
      ("products.delete", products.deactivate_products), ("categories.delete", catalog.deactivate_categories)],
     [("orders.create", orders.checkout), ("orders.status", orders.set_order_status),
-     ("orders.cancel", orders.cancel_orders), ("products.review", products.refresh_ratings)],
+     ("orders.cancel", orders.cancel_orders), ("stock.move", move_stock),
+     ("products.review", products.refresh_ratings)],
     [("wishlist.add", carts.add_to_wishlist), ("wishlist.remove", carts.remove_from_wishlist),
      ("cart.add", carts.add_to_cart), ("cart.update", carts.set_cart_quantity),
      ("cart.remove", carts.remove_cart_items), ("cart.clear", carts.clear_carts),
@@ -68,15 +79,21 @@ def replay(store: Store, folder: str) -> Store:
     return store
 
 
+def write_content(store: Store, folder: str) -> dict[str, DataFrame]:
+    """Write the posts, tags, sign-ups and contact messages that the log creates, and
+    return them as written."""
+    tables = {**content.blog_state(store), **content.subscribe_emails(store).tables, **content.submit_contacts(store).tables}
+    write_tables(tables, folder)
+    return {name: store.spark.read.parquet(table_path(folder, name)) for name in tables}
+
+
 def replay_report(store: Store, folder: str) -> DataFrame:
     """Replay the log into ``folder`` and report the rows of every table of the
     final state, with the content tables the log creates."""
     final = replay(store, folder)
-    posts = content.blog_state(final)
     parts = [final[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
              for name in PERSISTED]
-    extra = {"blogs": posts["blogs"], "blog_tags": posts["blog_tags"], "tags": posts["tags"],
-             "newsletter": content.subscriptions(final), "user_contact": content.contact_messages(final)}
+    extra = write_content(final, f"{folder.rstrip('/')}/content")
     parts += [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
               for n, df in extra.items()]
     out = parts[0]

@@ -33,11 +33,15 @@ def stock_after(products: DataFrame, sums: DataFrame) -> DataFrame:
         "id", (F.col("stock").cast("bigint") + F.coalesce(F.col("moved"), F.lit(0))).alias("stock"))
 
 
+def moved_stock(log: DataFrame) -> DataFrame:
+    """The summed deltas of each product, every event counted once."""
+    return (stock_moves(log).dropDuplicates(["event_id"]).groupBy("product_id")
+            .agg(F.sum("delta").alias("moved")))
+
+
 def batch_stock(products: DataFrame, log: DataFrame) -> DataFrame:
     """The batch twin: the same result computed over the whole log at once."""
-    sums = (stock_moves(log).dropDuplicates(["event_id"]).groupBy("product_id")
-            .agg(F.sum("delta").alias("moved")))
-    return stock_after(products, sums)
+    return stock_after(products, moved_stock(log))
 
 
 def start_stock_stream(spark: SparkSession, source: str, products: DataFrame, out: str, checkpoint: str,

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from shoplake import jobs
 from shoplake.operators.capped_fold import capped_fold
 from shoplake.operators.ids import assign_ids
-from shoplake.operators.ranking import page
+from shoplake.operators.ranking import page, rank_by_text
 from shoplake.plans.catalog import filtered_products, sort_order
 from shoplake.sources.tables import Store
 
@@ -85,3 +85,13 @@ def test_global_rank_matches_a_sort(spark):
     got = [r.id for r in global_rank(df, newest_first_bucket(F.col("ts")), order).orderBy("rank").collect()]
     want = [r.id for r in df.orderBy(*order).collect()]
     assert got == want
+
+
+def test_rank_by_text_matches_a_sort(spark):
+    names = [None, "", "a", "ab", "abcd", "abcde", "abcdf", "abcd", "b", "é", "zz", None]
+    rows = [(i % 2, i, name) for i, name in enumerate(names * 3)]
+    ranked = rank_by_text(spark.createDataFrame(rows, "k int, id int, name string"), ["k"], F.col("name"), [F.col("id")])
+    got = {r.id: r["rank"] for r in ranked.collect()}
+    for k in (0, 1):
+        order = sorted((r for r in rows if r[0] == k), key=lambda r: (r[2] is not None, r[2] or "", r[1]))
+        assert [got[r[1]] for r in order] == list(range(1, len(order) + 1))

@@ -3,6 +3,7 @@
 import pytest
 
 import models
+from shoplake.plans import replay
 from shoplake.plans.changes import carts, orders, products
 from shoplake.sources.tables import Store
 
@@ -83,3 +84,26 @@ def test_patches_rewrite_products(case):
     assert len(got) == len(t["products"])
     for pid, row in patched.items():
         assert (got[pid].name, got[pid].price, got[pid].status, got[pid].updated_at) == (row[1], row[3], row[8], row[10])
+
+
+def test_stock_moves_count_each_event_once(case):
+    store, t = case
+    want = {p["id"]: p["stock"] for p in t["products"]}
+    seen = set()
+    for r in models.reqs(t, "stock.move"):
+        p = r["p"] or {}
+        product, delta = models.to_int(p.get("productId")), models.to_int(p.get("delta"))
+        if None in (p.get("eventId"), product, delta) or p["eventId"] in seen:
+            continue
+        seen.add(p["eventId"])
+        if want.get(product) is not None:
+            want[product] += delta
+    assert seen
+    assert {r.id: r.stock for r in replay.move_stock(store).tables["products"].collect()} == want
+
+
+def test_merges_keep_the_times_of_existing_lines(case):
+    store, t = case
+    before = {c["id"]: c["updated_at"] for c in t["cart_items"]}
+    for r in carts.merge_carts(store).tables["cart_items"].collect():
+        assert r.updated_at == before[r.id] if r.id in before else r.updated_at is not None
