@@ -85,7 +85,8 @@ def parse(html: str) -> Element:
 
 
 def subtree_hashes(root: Element) -> dict[int, bytes]:
-    """Hash of every block element that could be a template part, by ``id()``."""
+    """Hash of every block element that could be a template part, by ``id()``.  What
+    lies in or around an article is none: it would take the article with it."""
     found: dict[int, bytes] = {}
     order, todo = [], [root]
     while todo:
@@ -93,12 +94,15 @@ def subtree_hashes(root: Element) -> dict[int, bytes]:
         order.append(element)
         todo += [x for x in element.parts if isinstance(x, Element) and not x.dropped]
     own: dict[int, bytes] = {}
+    around: set[int] = set()
     for element in reversed(order):
         content = hashlib.blake2b(element.tag.encode(), digest_size=12)
         for x in element.parts:
             content.update(own.get(id(x), b"") if isinstance(x, Element) else " ".join(x.split()).encode("utf-8", "replace"))
         own[id(element)] = content.digest()
-        if element.tag in BLOCKS and not element.article and element is not root:
+        if element.article or any(id(x) in around for x in element.parts):
+            around.add(id(element))
+        elif element.tag in BLOCKS and element.tag not in ("html", "body"):
             found[id(element)] = own[id(element)]
     return found
 
