@@ -2,10 +2,11 @@
 
 Every element of a page gets a hash of its subtree: its tag and text and those of
 all elements in it.  Spark counts on how many pages of a host each subtree occurs.
-One that recurs across many of them belongs to the site's template and is deleted,
-as are elements that say themselves that they are not content (menus, footers,
-scripts and so on).  Where a page marks its article, recurring text inside it is
-kept: a sentence that many articles quote is still part of each.
+One that recurs on pages with different contents belongs to the site's template and
+is deleted, however large the site is, as are elements that say themselves that they
+are not content (menus, footers, scripts and so on).  Recurring text inside an
+``article`` element is kept: a sentence that many articles quote is still part of
+each.  Recurring boxes beside it, also in a ``main`` element, are not.
 """
 
 from __future__ import annotations
@@ -19,9 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TEMPLATE_PAGES = 5       # least number of pages of a host that share a template part
-TEMPLATE_SHARE = 0.1     # and least share of the host's pages
-HOST_SPREAD = 64         # parts that the pages of each host are dealt to
+from shoplake.llm.storage import stored
+
+TEMPLATE_PAGES = 5       # least number of different contents of a host that share a template part
+# Phrases of fewer words, such as a heading "Contents" or a price, recur by chance, the
+# more often the larger the site.  They need a share of the host's contents as well.
+PHRASE_WORDS = 5
+PHRASE_SHARE = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -44,16 +49,17 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 
 class Element:
-    __slots__ = ("tag", "parts", "dropped", "article")
+    """``marked`` is true in ``article`` and ``main`` elements, ``article`` only in the former."""
+    __slots__ = ("tag", "parts", "dropped", "marked", "article")
 
-    def __init__(self, tag: str, dropped: bool, article: bool):
-        self.tag, self.parts, self.dropped, self.article = tag, [], dropped, article
+    def __init__(self, tag: str, dropped: bool, marked: bool, article: bool):
+        self.tag, self.parts, self.dropped, self.marked, self.article = tag, [], dropped, marked, article
 
 
 def parse(html: str) -> Element:
     """A tree of elements and strings.  Unclosed elements end with their parent;
     closing tags without an open element are ignored."""
-    root = Element("html", False, False)
+    root = Element("html", False, False, False)
     stack, at = [root], 0
     for token in _TOKEN.finditer(html):
         if token.start() > at:
@@ -71,11 +77,12 @@ def parse(html: str) -> Element:
         while len(stack) > 1 and (stack[-1].tag in ends or "p" in ends and stack[-1].tag not in BLOCKS
                                   and any(e.tag == "p" for e in stack)):
             stack.pop()
-        inside = stack[-1].article
+        inside = stack[-1].marked
         names = " ".join(_NAMES.findall(token[4])) if token[4] else ""
         element = Element(tag, tag in NO_CONTENT or tag == "header" and not inside
                           or bool(names and tag not in ("html", "body", "article", "main") and NO_CONTENT_NAMES.search(names.replace('"', " ").replace("'", " ")))
-                          or bool(token[4] and _HIDDEN.search(token[4])), inside or tag in ("article", "main"))
+                          or bool(token[4] and _HIDDEN.search(token[4])), inside or tag in ("article", "main"),
+                          stack[-1].article or tag == "article")
         stack[-1].parts.append(element)
         if tag not in VOID:
             stack.append(element)
@@ -84,33 +91,48 @@ def parse(html: str) -> Element:
     return root
 
 
-def subtree_hashes(root: Element) -> dict[int, bytes]:
-    """Hash of every block element that could be a template part, by ``id()``.  What
-    lies in or around an article is none: it would take the article with it."""
-    found: dict[int, bytes] = {}
+def subtree_hashes(root: Element) -> tuple[dict[int, tuple[bytes, bool]], bytes]:
+    """Of every block element with text that could be a template part, by ``id()``: its
+    hash and whether it is a short phrase.  Then the hash of the page's content: its
+    articles, or else its main elements, or else all that is not dropped.
+
+    What lies in or around an article or main element is no template part: it would
+    take the article with it."""
+    found: dict[int, tuple[bytes, bool]] = {}
     order, todo = [], [root]
     while todo:
         element = todo.pop()
         order.append(element)
         todo += [x for x in element.parts if isinstance(x, Element) and not x.dropped]
     own: dict[int, bytes] = {}
+    words: dict[int, int] = {}
     around: set[int] = set()
     for element in reversed(order):
-        content = hashlib.blake2b(element.tag.encode(), digest_size=12)
+        content, n = hashlib.blake2b(element.tag.encode(), digest_size=12), 0
         for x in element.parts:
-            content.update(own.get(id(x), b"") if isinstance(x, Element) else " ".join(x.split()).encode("utf-8", "replace"))
-        own[id(element)] = content.digest()
-        if element.article or any(id(x) in around for x in element.parts):
+            if isinstance(x, Element):
+                content.update(own.get(id(x), b""))
+                n += words.get(id(x), 0)
+            else:
+                text = x.split()
+                content.update(" ".join(text).encode("utf-8", "replace"))
+                n += len(text)
+        own[id(element)], words[id(element)] = content.digest(), n
+        if element.article or element.tag == "main" or any(id(x) in around for x in element.parts):
             around.add(id(element))
-        elif element.tag in BLOCKS and element.tag not in ("html", "body"):
-            found[id(element)] = own[id(element)]
-    return found
+        elif n and element.tag in BLOCKS and element.tag not in ("html", "body"):
+            found[id(element)] = own[id(element)], n < PHRASE_WORDS
+    for tag in ("article", "main"):
+        marked = sorted({own[id(x)] for x in order if x.tag == tag and words[id(x)]})
+        if marked:
+            return found, hashlib.blake2b(b"".join(marked), digest_size=12).digest()
+    return found, own[id(root)]
 
 
 def main_text(root: Element, template: set[bytes]) -> str:
     """Text outside dropped elements and template parts: from the page's articles,
     or from the whole page if it marks none."""
-    hashes = subtree_hashes(root) if template else {}
+    hashes = subtree_hashes(root)[0] if template else {}
     blocks: list[list[str]] = [[]]
     marked: list[list[str]] = [[]]
     todo: list = [root]
@@ -124,9 +146,11 @@ def main_text(root: Element, template: set[bytes]) -> str:
             if x[1]:
                 marked[-1].append(x[0])
         elif x.tag == "br":
-            todo.append((" ", x.article))
-        elif not x.dropped and hashes.get(id(x)) not in template:
-            parts = [p if isinstance(p, Element) else (p, x.article) for p in reversed(x.parts)]
+            todo.append((" ", x.marked))
+        elif id(x) in hashes and hashes[id(x)][0] in template:
+            todo.append(None)
+        elif not x.dropped:
+            parts = [p if isinstance(p, Element) else (p, x.marked) for p in reversed(x.parts)]
             todo += [None, *parts, None] if x.tag in BLOCKS else parts
     for chosen in (marked, blocks):
         lines = (" ".join(unescape("".join(block)).split()) for block in chosen)
@@ -138,14 +162,19 @@ def main_text(root: Element, template: set[bytes]) -> str:
 
 def _part_finder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, parts = [], []
+        rows, parts, phrases, contents = [], [], [], []
         for row, html in enumerate(batch.column("html").to_pylist()):
-            found = set(subtree_hashes(parse(html)).values()) if html else ()
-            rows += [row] * len(found)
-            parts += found
+            if html:
+                found, content = subtree_hashes(parse(html))
+                for part, phrase in set(found.values()):
+                    rows.append(row)
+                    parts.append(part)
+                    phrases.append(phrase)
+                    contents.append(content)
         at = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(parts, pa.binary())],
-                                         ["row_key", "host", "part"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(at), batch.column(1).take(at), pa.array(parts, pa.binary()), pa.array(phrases, pa.bool_()),
+             pa.array(contents, pa.binary())], ["row_key", "host", "part", "phrase", "content"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,16 +197,18 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Null html gives an empty text.  Pages without a host share the empty one.  What
     recurs only in copies of one page is not taken for a template."""
     id_type = pages.schema["page_id"].dataType.simpleString()
-    rows = pages.select("page_id", "url", F.xxhash64(host_of(F.col("url")), "html").alias("row_key"), host_of(F.col("url")).alias("host"), "html")
-    parts = rows.select("row_key", "host", "html").mapInArrow(_part_finder, "row_key bigint, host string, part binary")
-    per_host = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    template = parts.groupBy("host", "part").agg(F.count("*").alias("times"), F.min("row_key").alias("a"), F.max("row_key").alias("b")) \
-        .filter(F.col("times") >= TEMPLATE_PAGES).filter("a != b").join(per_host, "host") \
-        .filter(F.col("times") >= TEMPLATE_SHARE * F.col("pages")).select("host", "part")
-    # A host has at most 1 / TEMPLATE_SHARE times as many template parts as a page has parts.
-    by_host = template.groupBy("host").agg(F.collect_list("part").alias("template"))
-    # One host can have a third of all pages: each part of it gets a copy of the template.
-    by_host = by_host.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(HOST_SPREAD - 1))))
-    dealt = rows.withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SPREAD)).cast("int"))
-    return dealt.join(by_host, ["host", "deal"], "left").select("page_id", "url", "html", "template").mapInArrow(
+    host = host_of(F.col("url"))
+    rows = pages.select("page_id", "url", F.xxhash64("page_id", "url", "html").alias("row_key"), F.xxhash64(host).alias("host"), "html")
+    parts = rows.select("row_key", "host", "html").mapInArrow(
+        _part_finder, "row_key bigint, host bigint, part binary, phrase boolean, content binary")
+    parts = stored(parts, "page-parts")
+    shared = parts.select("host", "part", "phrase", "content").distinct().groupBy("host", "part", "phrase").agg(
+        F.count("*").alias("times")).filter(F.col("times") >= TEMPLATE_PAGES)
+    contents = parts.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("contents"))
+    # Stored, so that the joins see their real sizes and can split a host with a third of all pages.
+    template = stored(shared.join(contents, "host").filter(
+        ~F.col("phrase") | (F.col("times") >= PHRASE_SHARE * F.col("contents"))).select("host", "part"), "page-template")
+    by_row = stored(parts.select("row_key", "host", "part").join(template, ["host", "part"]).groupBy("row_key").agg(
+        F.collect_set("part").alias("template")), "page-template-parts")  # bounded by the page's own parts
+    return rows.join(by_row, "row_key", "left").select("page_id", "url", "html", "template").mapInArrow(
         _extract, f"page_id {id_type}, url string, text string").withColumn("n_chars", F.char_length("text").cast("bigint"))
