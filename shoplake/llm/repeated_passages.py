@@ -2,15 +2,20 @@
 
 A text is cut into units: its lines, each cut again behind the end of a sentence,
 since a repeated passage often begins in the middle of a line.  Long sentences are
-cut at commas too.  Units are compared by a digest of their normalised words.  The corpus keeps the occurrence that
-comes first by document id and position; every other one is removed, and its
-place in the original text is recorded.
+cut at commas too.  Consecutive short pieces are joined, at places that depend only on
+the words around them, so that a passage is cut alike wherever it stands.  What is
+still short is compared together with the unit beside it.
+
+Units are compared by a digest of their normalised words.  The corpus keeps the
+occurrence that comes first by document id and position; every other one is removed,
+and its place in the original text is recorded.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +25,8 @@ from pyspark.sql import functions as F
 LEAST_WORDS = 5
 LONG_SENTENCE = 30       # words from which a sentence is cut into clauses
 LEAST_CLAUSE = 8         # words of a clause; shorter ones are often set phrases
+MOST_JOINED = 4          # times the least number of words, where joined pieces are cut at the latest
+WORD_CHARS = 20          # a longer run of letters counts as several words, as in texts without spaces
 # Part of a line up to the white space behind a sentence, or the rest of a line.
 _UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+(?![.!?\s])[^\n.!?]*)*(?:[.!?]+[^\S\n]*\n?|\n|$)")
 _CLAUSE = re.compile(r"[^,;:]*(?:[,;:]\s*|$)")
@@ -27,20 +34,75 @@ _WORD = re.compile(r"\w+")
 _SPANS = "array<struct<start:bigint,length:bigint,first_doc_id:{}>>"
 
 
-def text_units(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, bytes]]:
-    """Start, length and digest of each unit with enough words to be compared."""
-    def digest(words):
-        return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
+def _size(words: list[str]) -> int:
+    return len(words) + sum(len(word) // WORD_CHARS for word in words if len(word) >= WORD_CHARS)
+
+
+def _joined(pieces: list[tuple], least: int) -> Iterator[tuple]:
+    """Join consecutive short pieces (start, end, words and size).  A unit begins at a
+    piece whose checksum is the lowest within ``least`` words on either side."""
+    sums = [zlib.crc32(" ".join(piece[2]).encode("utf-8", "replace")) for piece in pieces]
+
+    def lowest(i: int) -> bool:
+        for step in (-1, 1):
+            at, seen = i + step, 0
+            while 0 <= at < len(pieces) and seen < least:
+                if sums[at] < sums[i] or step < 0 and sums[at] == sums[i]:
+                    return False
+                seen += pieces[at][3]
+                at += step
+        return True
+
+    first, size = 0, 0
+    for i in range(len(pieces) + 1):
+        if i == len(pieces) or i > first and (size >= MOST_JOINED * least or lowest(i)):
+            if i > first:
+                yield pieces[first][0], pieces[i - 1][1], [word for piece in pieces[first:i] for word in piece[2]], size
+            first, size = i, 0
+        if i < len(pieces):
+            size += pieces[i][3]
+
+
+def _pieces(pieces: Iterator[tuple], least: int) -> Iterator[tuple]:
+    """Pieces of at least ``least`` words as they are, and the others joined."""
+    short: list[tuple] = []
+    for piece in pieces:
+        if piece[3] < least:
+            short.append(piece)
+        else:
+            yield from _joined(short, least)
+            short = []
+            yield piece
+    yield from _joined(short, least)
 
-    for unit in _UNIT.finditer(text):
-        words = _WORD.findall(unit.group().lower())
-        if len(words) >= LONG_SENTENCE:
-            for clause in _CLAUSE.finditer(text, unit.start(), unit.end()):
-                words = _WORD.findall(clause.group().lower())
-                if len(words) >= max(least_words, LEAST_CLAUSE):
-                    yield clause.start(), clause.end() - clause.start(), digest(words)
-        elif len(words) >= least_words:
-            yield unit.start(), unit.end() - unit.start(), digest(words)
+
+def text_units(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, bytes]]:
+    """Start, length and digest of each unit.  Every word is in one, unless the whole
+    text has fewer than ``least_words``."""
+    def found(pattern, start, end):
+        for match in pattern.finditer(text, start, end):
+            words = _WORD.findall(match.group().lower())
+            if words:
+                yield match.start(), match.end(), words, _size(words)
+
+    def units():
+        sentences: list[tuple] = []
+        for sentence in found(_UNIT, 0, len(text)):
+            if sentence[3] < LONG_SENTENCE:
+                sentences.append(sentence)
+                continue
+            yield from _pieces(sentences, least_words)
+            sentences = []
+            yield from _pieces(found(_CLAUSE, sentence[0], sentence[1]), max(least_words, LEAST_CLAUSE))
+        yield from _pieces(sentences, least_words)
+
+    cut = list(units())
+    if sum(unit[3] for unit in cut) < least_words:
+        return
+    for i, (start, end, words, size) in enumerate(cut):
+        if size < least_words and len(cut) > 1:
+            words = [*cut[i - 1][2], "", *words] if i else [*words, "", *cut[1][2]]
+        yield start, end - start, hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest()
 
 
 def _cutter(least_words: int):
@@ -74,7 +136,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Remove repeated units of at least ``least_words`` words; shorter ones, such as a
-    lone "Yes.", stay.
+    lone "Yes.", go only if what stands beside them is the same too.
 
     Returns ``doc_id``, ``text`` (what is left), ``removed`` (the spans taken out, in
     order: ``start`` and ``length`` in characters of the original text, and
