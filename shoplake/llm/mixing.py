@@ -151,6 +151,19 @@ def mix_report(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
+def _numbered(docs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``row`` (all columns of ``docs``), ``row_key`` and ``copy`` as in ``keyed``.  Only rows
+    that repeat are grouped, so other texts are not moved."""
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "source", "text").alias("row_key"))
+    repeated = keyed.filter("copy = 2").select("row_key")
+    same = rows.join(repeated, "row_key", "left_semi").groupBy("row_key", F.xxhash64("row").alias("whole")).agg(
+        F.first("row").alias("row"), F.count("*").alias("copies"))
+    upto = F.sum("copies").over(Window.partitionBy("row_key").orderBy("whole"))
+    many = same.withColumn("upto", upto).select("row", "row_key", F.explode(F.sequence(
+        (F.col("upto") - F.col("copies") + 1).cast("int"), F.col("upto").cast("int"))).alias("copy"))
+    return rows.join(repeated, "row_key", "left_anti").withColumn("copy", F.lit(1)).unionByName(many)
+
+
 def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` as the mix takes them: each row's ``text`` becomes the words taken from
     it, in text order with the white space between them; words taken twice are there
@@ -160,15 +173,15 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     again = Window.partitionBy("row_key", "copy", "at").orderBy("slot")
     runs = pieces.withColumn("time", F.row_number().over(again)).groupBy("row_key", "copy").agg(
         F.array_sort(F.collect_list(F.struct("time", "at", "words"))).alias("runs"))  # bounded by the document's length
-    runs = runs.groupBy("row_key").agg(F.collect_list("runs").alias("copies"))
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
-    taken = docs.select(F.struct("*").alias("row"), words.alias("words"), F.xxhash64("doc_id", "source", "text").alias("row_key")).join(runs, "row_key")
+    taken = _numbered(docs, rows).select("row_key", "copy", "row", F.col("row.text").alias("text")).withColumn("words", words).join(
+        runs, ["row_key", "copy"])
 
     def cut(run):
         piece = F.array_join(F.slice("words", (run["at"] + 1).cast("int"), run["words"].cast("int")), "")
         return F.when(piece.rlike(r"[\x20\x09-\x0D]$"), piece).otherwise(F.concat(piece, F.lit(" ")))
 
-    text = F.rtrim(F.array_join(F.transform(F.col("copies")[0], cut), ""))
+    text = F.rtrim(F.array_join(F.transform("runs", cut), ""))
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.char_length(text).cast(docs.schema["n_chars"].dataType))
