@@ -10,8 +10,8 @@ of the family's notices.  Scoring uses DataFrame expressions only.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections.abc import Callable
+from math import ceil
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -46,24 +46,27 @@ NOTICES = {
               "This software is proprietary and may not be copied.", "The general public may obtain a copy at the office."],
 }
 
-# A line that holds none of these is not a notice, whatever else it shares with one.
-TELLING_PARTS = ("licens", "permission", "redistribut", "creative commons", "cc by", "gnu")
-
-
 def words_of(text: Column) -> Column:
     """Words in lower case; a run of digits counts as the word 0."""
     return F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), r"[^\p{L}0]+", " ")), " ")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def grams(text: Column) -> Column:
     """Distinct runs of one to three words."""
-    words = words_of(text)
-    one = words
-    two = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
-    two = F.slice(two, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-    three = F.zip_with(two, F.slice(words, 3, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
-    three = F.slice(three, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.array_distinct(F.concat(one, two, three))
+    def runs(words: Column) -> Column:
+        two = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
+        two = F.slice(two, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+        three = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
+        three = F.zip_with(three, F.slice(words, 3, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
+        three = F.slice(three, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+        return F.array_distinct(F.concat(words, two, three))
+
+    return _once(words_of(text), runs)
 
 
 def notice_table(spark: SparkSession) -> DataFrame:
@@ -72,11 +75,12 @@ def notice_table(spark: SparkSession) -> DataFrame:
 
 
 def _examples(lines: DataFrame, notices: DataFrame, ordinary: int) -> DataFrame:
-    """``family`` and ``grams``: every notice, also without each of its words in turn,
-    and those of the ``ordinary`` corpus lines with the lowest hash that hold no word of licences."""
+    """``family`` and ``grams``: every notice, also without each of its words in turn and
+    without the first two, as in "Text: CC BY 4.0"; and those of the ``ordinary`` corpus lines with the lowest hash that hold no word of licences."""
     words = F.split("body", " ")
     cut = notices.withColumn("gone", F.explode(F.sequence(F.lit(0), F.size(words)))).select("family", F.array_join(
         F.filter(words, lambda word, i: i + 1 != F.col("gone")), " ").alias("body"))
+    cut = cut.unionByName(notices.select("family", F.array_join(F.slice(words, 3, 1 << 30), " ").alias("body")))
     plain = lines.select("body").orderBy(F.xxhash64("body"), "body").limit(ordinary).filter(
         ~F.lower("body").rlike("licen[cs]e|copyright|creative commons|redistribut"))
     return cut.unionByName(plain.select(F.lit(UNKNOWN).alias("family"), "body")).select("family", grams(F.col("body")).alias("grams"), "body")
@@ -130,6 +134,18 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "body")).filter(F.trim("body") != "")
 
 
+def _near_notices(body: Column, notices: DataFrame) -> Column:
+    """False only for lines that share too few n-grams with all notices together to be
+    confirmed by any one of them.  Few words in common rule out most lines cheaply:
+    no two words make up half of a notice's n-grams."""
+    stored_grams = [set(row["grams"]) for row in notices.select("grams").collect()]  # the constant above
+    known = sorted(set().union(*stored_grams))
+    least = min(ceil(CONFIRMED_SHARE * len(found)) for found in stored_grams)
+    words = [gram for gram in known if " " not in gram]
+    return F.when(F.size(F.array_intersect(words_of(body), F.lit(words))) >= 3,
+                  F.size(F.array_intersect(grams(body), F.lit(known))) >= least).otherwise(False)
+
+
 def license_notices(docs: DataFrame) -> DataFrame:
     """One row per licence notice: ``doc_id``, ``line``, ``family``, ``probability``,
     ``shared`` (the share of the notice's n-grams found in the line), ``version`` and
@@ -138,8 +154,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     model = train_license_model(docs)
     notices = F.broadcast(notice_table(docs.sparkSession).filter(F.col("family") != UNKNOWN))  # the constant above
     families = F.array(*map(F.lit, NOTICES))
-    telling = reduce(or_, (F.contains(F.lower("body"), F.lit(part)) for part in TELLING_PARTS))
-    lines = document_lines(docs).filter(telling).withColumns({"grams": grams(F.col("body")), "line_key": F.struct("doc_id", "line")})
+    lines = document_lines(docs).filter(_near_notices(F.col("body"), notices)).withColumns({"grams": grams(F.col("body")), "line_key": F.struct("doc_id", "line")})
     scored = _logits(lines, model, "body").withColumn("shares", _softmax("logits"))
     probability = F.array_max("shares")
     named = scored.withColumns({"probability": probability, "family": F.element_at(families, F.array_position("shares", probability).cast("int"))})
