@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import near_duplicates as near
+from shoplake.llm.clustering import cluster_vectors
 from shoplake.llm.contamination import contamination_report
 from shoplake.llm.licenses import license_report
 from shoplake.llm.mixing import mix_report
@@ -15,6 +16,7 @@ from shoplake.llm.pages import extract_pages
 from shoplake.llm.repeated_passages import remove_repeated_passages
 from shoplake.llm.search import search_top_k
 from shoplake.llm.shards import assign_shards, balanced_map, load_map, save_map, slot_sizes
+from shoplake.llm.token_counts import token_counts as count_tokens
 from shoplake.llm.token_shards import read_vocabulary, token_report
 from shoplake.llm.toxicity import toxicity_report
 from shoplake.session import scratch_path
@@ -84,3 +86,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     queries = docs.filter("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search_top_k(docs, queries, k=10)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in 16 clusters."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under the 32,000-piece vocabulary in the folder that
+    TOKENIZER_DIR names."""
+    model = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(_table(spark, folder, "documents"), model)
