@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.operators.materialize import release_shared
 from shoplake.plans import carts, catalog, orders, payments, quality, replay, reports
 from shoplake.plans.changes import carts as cart_changes
 from shoplake.plans.changes import catalog as catalog_changes
@@ -34,10 +35,11 @@ def _store(spark: SparkSession, path: str) -> Store:
 
 
 def _applied(spark: SparkSession, changes: Changes) -> DataFrame:
-    """Write the new versions of the changed tables to a folder of their own and
-    return what was decided."""
-    write_tables(changes.tables, scratch_path(spark, "changes"))
-    return changes.outcomes
+    """Write what was decided and the new versions of the changed tables to a folder of
+    their own, free what the job kept in memory, and return the decisions as written."""
+    folder = write_tables({**changes.tables, "outcomes": changes.outcomes}, scratch_path(spark, "changes"))
+    release_shared()
+    return spark.read.schema(changes.outcomes.schema).parquet(table_path(folder, "outcomes"))
 
 
 # Reports -------------------------------------------------------------------

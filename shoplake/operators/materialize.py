@@ -8,6 +8,8 @@ and cuts the lineage, so a lost executor recomputes from the written copy.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -19,25 +21,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_SHARED: list[DataFrame] = []
+# What is kept at the moment, by number, and how many of the newest are kept at most.
+_SHARED: dict[int, DataFrame] = {}
+_NUMBERS = count()
+KEPT = 64
 
 
 def share(df: DataFrame) -> DataFrame:
     """Keep an intermediate that several branches of one plan read, computing
     it once.  Lazy: it is built by the first action and kept in memory with
-    spill to disk; lost blocks are recomputed from the lineage.  Long-running
-    callers free what a stage of work shared with ``shared_mark`` and
-    ``release_shared``."""
+    spill to disk; lost blocks are recomputed from the lineage.  Callers free what a
+    stage of work shared with ``shared_mark`` and ``release_shared``; beyond ``KEPT``
+    the oldest are freed, which a plan that still reads them recomputes."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _SHARED.append(kept)
+    _SHARED[next(_NUMBERS)] = kept
+    while len(_SHARED) > KEPT:
+        _SHARED.pop(min(_SHARED)).unpersist()
     return kept
 
 
 def shared_mark() -> int:
-    return len(_SHARED)
+    return next(_NUMBERS)
 
 
 def release_shared(mark: int = 0) -> None:
     """Unpersist every intermediate shared since ``mark``."""
-    while len(_SHARED) > mark:
-        _SHARED.pop().unpersist()
+    for number in [n for n in _SHARED if n >= mark]:
+        _SHARED.pop(number).unpersist()

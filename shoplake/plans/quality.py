@@ -5,6 +5,7 @@ expressions."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -70,7 +71,7 @@ def _rules() -> dict[str, list[tuple[str, str, Column]]]:
         not_blank("name"), not_blank("description"),
         ("price", "number >= 0", ~F.coalesce(_num(_p("price")) >= 0, F.lit(False))),
         ("category_id", "integer >= 1", ~(_is_int(_p("category_id")) & F.coalesce(_num(_p("category_id")) >= 1, F.lit(False)))),
-        ("stock", "integer >= 0", _present("stock") & ~(_is_int(_p("stock")) & F.coalesce(_num(_p("stock")) >= 0, F.lit(False)))),
+        ("stock", "integer >= 0", ~(_is_int(_p("stock")) & F.coalesce(_num(_p("stock")) >= 0, F.lit(False)))),
     ]
     product_patch = [
         ("name", "not empty", _present("name") & is_blank(_p("name"))),
@@ -237,53 +238,57 @@ RANGES = {
 }
 
 
-def _stack(df: DataFrame, table: str, entries: list[tuple[str, str, str]]) -> DataFrame:
-    """Turn a one-row aggregate of counts into rows (table, rule, column, violations)."""
-    rows = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                              F.lit(col).alias("column_name"), F.col(alias).cast("bigint").alias("violations"))
-                     for rule, col, alias in entries])
-    return df.select(F.explode(rows).alias("r")).select("r.*")
+def _findings(store: Store, table: str) -> DataFrame:
+    """One scan of ``table``: a row for every key value that must be unique and for every
+    value that breaks a rule."""
+    df = store[table]
+    keys = [("primary_key" if key == ("id",) else "unique", key) for key in UNIQUE.get(table, ())]
+    checks = [("not_null", c, F.col(c).isNull()) for c in REQUIRED[table]]
+    checks += [("domain", c, ~F.col(c).isin(*values)) for (t, c), values in DOMAINS.items() if t == table]
+    checks += [("length", c, F.length(c) > n) for (t, c), n in LENGTHS.items() if t == table]
+    checks += [("range", c, ~F.expr(condition)) for (t, c), condition in RANGES.items() if t == table]
+
+    def finding(rule: str, column: str, parts: Sequence[Column] = (), version: Column | None = None) -> Column:
+        # Whole numbers and texts of a key in columns of their own, so that keys stay small.
+        types = [df.select(part).schema[0].dataType for part in parts]
+        numbers = [part.cast("bigint") for part, kind in zip(parts, types) if isinstance(kind, T.IntegralType)]
+        texts = [part.cast("string") for part, kind in zip(parts, types) if not isinstance(kind, T.IntegralType)]
+        fields = dict(zip(("n1", "n2", "t1", "t2"), [*numbers, None, None][:2] + [*texts, None, None][:2]))
+        return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                        *[(F.lit(None).cast("bigint" if name[0] == "n" else "string") if value is None else value).alias(name)
+                          for name, value in fields.items()],
+                        (F.lit(None).cast("int") if version is None else version).alias("version"))
+
+    found = [finding(rule, ",".join(key), [F.expr(part) for part in key]) for rule, key in keys]
+    if table == "command_log":  # rows that share an arrival number must be whole copies
+        found.append(finding("copies_differ", "seq", [F.col("seq")], F.hash(*df.columns)))
+    found += [F.when(broken, finding(rule, column)) for rule, column, broken in checks]
+    rows = df.select(F.explode(F.filter(F.array(*found), lambda x: x.isNotNull())).alias("f"))
+    return rows.select(F.lit(table).alias("table_name"), "f.*")
 
 
 def audit_constraints(store: Store, tables=None) -> DataFrame:
     """Violation counts per table and rule: duplicate keys (rows beyond the
     first per key), nulls in required columns, values outside a domain, text
-    over its length and numbers out of range."""
-    parts = []
-    for table in tables or list(REQUIRED):
-        df = store[table]
-        checks, entries = [], []
-        for c in REQUIRED.get(table, ()):
-            alias = f"nn_{c}"
-            checks.append(F.count_if(F.col(c).isNull()).alias(alias))
-            entries.append(("not_null", c, alias))
-        for (t, c), values in DOMAINS.items():
-            if t == table:
-                alias = f"dom_{c}"
-                checks.append(F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*values)).alias(alias))
-                entries.append(("domain", c, alias))
-        for (t, c), n in LENGTHS.items():
-            if t == table:
-                alias = f"len_{c}"
-                checks.append(F.count_if(F.length(c) > n).alias(alias))
-                entries.append(("length", c, alias))
-        for (t, c), cond in RANGES.items():
-            if t == table:
-                alias = f"rng_{c}"
-                checks.append(F.count_if(~F.coalesce(F.expr(cond), F.lit(True))).alias(alias))
-                entries.append(("range", c, alias))
-        parts.append(_stack(df.agg(*checks), table, entries))
-        if table == "command_log":
-            # Rows sharing an arrival number must be whole copies of each other.
-            versions = (df.groupBy("seq").agg(F.count_distinct(F.hash(*df.columns)).alias("_v"))
-                        .agg(F.coalesce(F.count_if(F.col("_v") > 1), F.lit(0)).alias("d")))
-            parts.append(_stack(versions, table, [("copies_differ", "seq", "d")]))
-        for key in UNIQUE.get(table, ()):
-            exprs = [F.expr(k).alias(f"k{i}") for i, k in enumerate(key)]
-            dup = (df.select(*exprs).groupBy(*[f"k{i}" for i in range(len(key))]).count()
-                   .agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count") - 1)), F.lit(0)).alias("d")))
-            parts.append(_stack(dup, table, [("primary_key" if key == ("id",) else "unique", ",".join(key), "d")]))
-    return reduce(DataFrame.unionByName, parts)
+    over its length and numbers out of range.  Every table is read once, and all rules
+    are counted by one grouping, in which broken values are summed before the shuffle."""
+    tables = list(tables or REQUIRED)
+    found = reduce(DataFrame.unionByName, [_findings(store, table) for table in tables])
+    groups = found.groupBy("table_name", "rule", "column_name", "n1", "n2", "t1", "t2").agg(
+        F.count("*").alias("rows"), F.min("version").alias("low"), F.max("version").alias("high"))
+    broken = (F.when(F.col("rule").isin("primary_key", "unique"), F.col("rows") - 1)
+              .when(F.col("rule") == "copies_differ", (F.col("low") != F.col("high")).cast("bigint")).otherwise(F.col("rows")))
+    counts = groups.groupBy("table_name", "rule", "column_name").agg(F.sum(broken).alias("violations"))
+    rules = store.spark.createDataFrame([(t, *rule) for t in tables for rule in _rules_of(t)], "table_name string, rule string, column_name string")
+    return rules.join(counts, ["table_name", "rule", "column_name"], "left").fillna(0, ["violations"])
+
+
+def _rules_of(table: str) -> list[tuple[str, str]]:
+    """Every rule of a table, so that those without violations are reported too."""
+    rules = [("not_null", c) for c in REQUIRED[table]]
+    rules += [(rule, c) for rule, columns in (("domain", DOMAINS), ("length", LENGTHS), ("range", RANGES)) for t, c in columns if t == table]
+    rules += [("copies_differ", "seq")] * (table == "command_log")
+    return rules + [("primary_key" if key == ("id",) else "unique", ",".join(key)) for key in UNIQUE.get(table, ())]
 
 
 # Declared references: (child table, column, parent table).

@@ -21,6 +21,7 @@ from shoplake.plans.changes.common import Changes
 from shoplake.sources.commands import distinct_requests
 from shoplake.sources.schemas import SHOP_TABLES
 from shoplake.sources.tables import Store, load_table, table_path, write_tables
+from shoplake.streaming.carts import change_carts
 from shoplake.streaming.stock import moved_stock
 
 
@@ -43,8 +44,7 @@ STEPS: list[list[tuple[str, Callable[[Store], Changes]]]] = [
      ("orders.cancel", orders.cancel_orders), ("stock.move", move_stock),
      ("products.review", products.refresh_ratings)],
     [("wishlist.add", carts.add_to_wishlist), ("wishlist.remove", carts.remove_from_wishlist),
-     ("cart.add", carts.add_to_cart), ("cart.update", carts.set_cart_quantity),
-     ("cart.remove", carts.remove_cart_items), ("cart.clear", carts.clear_carts),
+     ("cart.add, cart.update and cart.remove", change_carts), ("cart.clear", carts.clear_carts),
      ("cart.merge", carts.merge_carts), ("checkout.settle", checkout.settle_checkout)],
 ]
 

@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Shuffle files and broadcasts of finished queries go when the driver collects
+    # garbage; a session that runs many jobs must not wait for a full heap.
+    "spark.cleaner.periodicGC.interval": "2min",
     # Stream state (seen event ids, cart lines) lives in RocksDB on local
     # disk rather than on the executor heap, so it can outgrow memory.
     "spark.sql.streaming.stateStore.providerClass":

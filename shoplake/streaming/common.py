@@ -10,12 +10,11 @@ opening table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sources.schemas import COMMAND_LOG
+from shoplake.sources.tables import is_file
 
 
 def log_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -25,9 +24,9 @@ def log_stream(spark: SparkSession, source: str, max_files: int | None = None) -
     reader = spark.readStream.schema(COMMAND_LOG)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(source):
-        folder, name = os.path.split(source)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    if is_file(spark, source):
+        folder, _, name = source.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(source)
 
 
@@ -47,9 +46,10 @@ def run_available(query_builder, checkpoint: str) -> None:
         raise q.exception()
 
 
-def latest_per_key(spark: SparkSession, out: str, keys: list[str], cols: list[str]) -> DataFrame:
-    """The newest version of every key written by any batch."""
-    changes = spark.read.parquet(out)
+def latest_per_key(spark: SparkSession, out: str, keys: list[str], cols: list[str], only: str = "true") -> DataFrame:
+    """The newest version of every key written by any batch, among the rows that satisfy
+    the condition ``only``."""
+    changes = spark.read.parquet(out).filter(only)
     newest = F.max_by(F.struct(*cols), "batch").alias("_v")
     return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 

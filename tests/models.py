@@ -122,10 +122,10 @@ def create_products(t):
         ok = p is not None and admin(t, r["actor_id"])
         if ok:
             price, cat = to_num(p.get("price")), to_int(p.get("category_id"))
-            stock = p.get("stock")
+            stock = to_int(p.get("stock"))
             ok = (not blank(p.get("name")) and not blank(p.get("description")) and price is not None
                   and price >= 0 and cat is not None and cat >= 1 and cat in cats
-                  and (stock is None or (to_int(stock) is not None and to_int(stock) >= 0)))
+                  and stock is not None and stock >= 0)
         badge = (text(p["badge"]) if "badge" in p else "New Product") if p is not None else "New Product"
         pid = None
         if ok:

@@ -6,6 +6,8 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from shoplake.plans.changes import carts as cart_changes
+from shoplake.plans.changes.common import Changes
 from shoplake.plans.changes.products import refresh_ratings
 from shoplake.sources.tables import Store
 from shoplake.streaming import carts, ratings, stock
@@ -59,6 +61,14 @@ def test_ratings_stream_restart(spark, sf, log_parts, tmp_path):
     assert joined.filter("rating != r OR reviews_count != n").count() == 0
 
 
+CART_KINDS = ("cart.add", "cart.update", "cart.remove")
+
+
+def _carts_match(got, want):
+    for name in ("cart_items", "cart_sessions"):
+        _same(got.tables[name], want.tables[name])
+
+
 def test_carts_stream_restart(spark, sf, log_parts, tmp_path):
     store = Store.open(spark, sf)
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
@@ -66,4 +76,48 @@ def test_carts_stream_restart(spark, sf, log_parts, tmp_path):
     carts.start_carts_stream(spark, src, store, out, ck, max_files=1)
     _feed(src, log_parts, [2, 3, 4, 5])
     carts.start_carts_stream(spark, src, store, out, ck, max_files=2)
-    _same(carts.current_lines(spark, out), carts.batch_carts(store, store.command_log))
+    _carts_match(carts.current_carts(spark, store, out), carts.change_carts(store))
+
+
+@pytest.mark.parametrize("kind, job", [("cart.add", cart_changes.add_to_cart), ("cart.update", cart_changes.set_cart_quantity),
+                                       ("cart.remove", cart_changes.remove_cart_items)])
+def test_carts_stream_ends_where_the_batch_job_ends(spark, sf, tmp_path, kind, job):
+    store = Store.open(spark, sf)
+    src, out, ck = f"file://{tmp_path}/in.parquet", str(tmp_path / "out"), str(tmp_path / "ck")
+    store.command_log.filter(f"kind = '{kind}'").repartition(3).write.parquet(src)
+    carts.start_carts_stream(spark, src, store, out, ck, max_files=3)
+    want = job(store)
+    _carts_match(carts.current_carts(spark, store, out), Changes(want.outcomes, {"cart_sessions": store.cart_sessions, **want.tables}))
+
+
+def test_lines_made_by_adds_can_be_changed(spark, tmp_path):
+    """Invented requests on two carts: one account's and one guest's."""
+    highest = 50
+    log = [(1, 7, "cart.add", '{"productId": 1, "quantity": 2}'),
+           (2, 7, "cart.add", '{"productId": 1, "quantity": "3"}'),
+           (3, 7, "cart.add", '{"productId": 1, "quantity": 1}'),                      # 6 exceed the stock of 5
+           (4, 7, "cart.update", f'{{"itemId": {highest + 1}, "quantity": 4}}'),
+           (5, 8, "cart.update", f'{{"itemId": {highest + 1}, "quantity": 1}}'),       # another account's line
+           (6, None, "cart.add", '{"productId": 2, "quantity": 1}'),
+           (7, 7, "cart.update", '{"itemId": 50, "quantity": 0}'),                     # the stored line goes
+           (8, 7, "cart.update", '{"itemId": 50, "quantity": 3}'),                     # and stays gone
+           (9, 7, "cart.add", '{"productId": 2, "quantity": 9}'),                      # as a new line
+           (10, 7, "cart.remove", f'{{"itemId": {highest + 1}}}'),
+           (11, 7, "cart.add", '{"productId": 1, "quantity": 5}'),
+           (12, 8, "cart.add", '{"productId": 3, "quantity": 1}'),                     # not for sale, but makes the cart
+           (13, 8, "cart.add", 'broken'), (14, None, "cart.add", "[]")]
+    rows = spark.createDataFrame([(s, a, k, p) for s, a, k, p in log], "seq bigint, actor_id bigint, kind string, payload string")
+    rows = rows.selectExpr("seq", "timestamp_ntz'2024-05-01' + make_dt_interval(0, 0, 0, seq) ts", "actor_id", "kind", "payload")
+    store = Store(spark, {
+        "command_log": rows.unionByName(rows.filter("seq in (2, 9)")),
+        "users": spark.createDataFrame([(7, "active"), (8, "active")], "id bigint, status string"),
+        "products": spark.createDataFrame([(1, 5, "active"), (2, 9, "active"), (3, 9, "inactive")], "id bigint, stock int, status string"),
+        "cart_sessions": spark.sql("select 4L id, 'first' session_id, 7L user_id, timestamp_ntz'2024-01-01' created_at, timestamp_ntz'2024-01-01' updated_at"),
+        "cart_items": spark.sql("select 50L id, 'first' session_id, 2L product_id, 1 quantity, timestamp_ntz'2024-01-01' created_at, timestamp_ntz'2024-01-01' updated_at")})
+    for n in range(3):
+        store.command_log.filter(f"seq div 5 = {n}").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    carts.start_carts_stream(spark, str(tmp_path / "in"), store, str(tmp_path / "out"), str(tmp_path / "ck"), max_files=1)
+    for tables in (carts.current_carts(spark, store, str(tmp_path / "out")).tables, carts.change_carts(store).tables):
+        lines = {(r.id, r.product_id, r.quantity) for r in tables["cart_items"].collect()}
+        assert lines == {(56, 2, 1), (59, 2, 9), (61, 1, 5)}
+        assert {(r.id, r.user_id) for r in tables["cart_sessions"].collect()} == {(4, 7), (10, None), (16, 8)}
