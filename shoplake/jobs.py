@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators.materialize import release_shared
-from shoplake.plans import carts, catalog, orders, payments, quality, replay, reports
+from shoplake.plans import carts, catalog, customers, orders, payments, pricing, quality, replay, reports, search_index
 from shoplake.plans.changes import carts as cart_changes
 from shoplake.plans.changes import catalog as catalog_changes
 from shoplake.plans.changes import checkout
@@ -142,13 +142,25 @@ def product_documents(spark: SparkSession, path: str) -> DataFrame:
 def publish_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Apply the product requests, write the tables they change and, from those, every
     active product's page as JSON."""
+    pages = catalog.catalog_pages(_updated_catalog(spark, path))
+    export.export_json(pages, scratch_path(spark, "catalog-pages"))
+    return pages
+
+
+def _updated_catalog(spark: SparkSession, path: str) -> Store:
+    """The shop's tables after all product requests, the changed ones written anew."""
     store = _store(spark, path)
     changes = product_changes.update_catalog(store)
     folder = write_tables(changes.tables, scratch_path(spark, "catalog"))
-    written = {name: load_table(spark, name, table_path(folder, name)) for name in changes.tables}
-    pages = catalog.catalog_pages(store.with_tables(**written))
-    export.export_json(pages, scratch_path(spark, "catalog-pages"))
-    return pages
+    release_shared()
+    return store.with_tables(**{name: load_table(spark, name, table_path(folder, name)) for name in changes.tables})
+
+
+def build_search_index(spark: SparkSession, path: str) -> DataFrame:
+    """Write the index of all words on the pages that ``publish_catalog`` publishes."""
+    store = _updated_catalog(spark, path)
+    pages = catalog.catalog_pages(store).join(store.products.select("id", "description"), "id")
+    return spark.read.parquet(search_index.write_index(search_index.page_words(pages), scratch_path(spark, "search-index")))
 
 
 def bought_together(spark: SparkSession, path: str) -> DataFrame:
@@ -220,6 +232,14 @@ def reconcile_orders(spark: SparkSession, path: str) -> DataFrame:
     return payments.reconcile_orders(_store(spark, path))
 
 
+def audit_checkout_prices(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.audit_checkout_prices(_store(spark, path))
+
+
+def customer_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_cohorts(_store(spark, path))
+
+
 # Carts and wishlists -------------------------------------------------------
 
 def cart_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -230,6 +250,10 @@ def cart_totals(spark: SparkSession, path: str) -> DataFrame:
     return carts.cart_totals(_store(spark, path))
 
 
+def cart_reminders(spark: SparkSession, path: str) -> DataFrame:
+    return customers.cart_reminders(_store(spark, path))
+
+
 def wishlist_items(spark: SparkSession, path: str) -> DataFrame:
     return carts.wishlist_items(_store(spark, path))
 

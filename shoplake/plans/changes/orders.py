@@ -57,6 +57,14 @@ def _order_requests(store: Store) -> tuple[DataFrame, DataFrame]:
     return r.withColumn("accepted", valid), lines
 
 
+def placed_orders(store: Store, after: DataFrame | int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Accepted orders.create requests with their new ``order_id``, numbered in arrival
+    order ``after`` the highest order id, and their lines with ``pos``."""
+    r, lines = _order_requests(store)
+    orders = assign_ids(r.filter("accepted"), "seq", next_id(store.shop_orders) if after is None else after, "order_id")
+    return orders, lines.join(orders.select("seq", "order_id"), "seq")
+
+
 def checkout(store: Store) -> Changes:
     """Turn checkout requests into orders and lines, cut stock and build the
     confirmation records, as one batch.  Prices keep all their digits until a line's
@@ -115,13 +123,16 @@ def apply_stock(products: DataFrame, stock: DataFrame) -> DataFrame:
                         if c == "stock" else products[c] for c in products.columns])
 
 
-def set_order_status(store: Store) -> Changes:
-    r = requests(store.command_log, "orders.status")
-    r = with_actor(r, store, admin=True)
+def status_requests(store: Store) -> DataFrame:
+    """orders.status requests; ``valid`` ones are an admin's and name a known status."""
+    r = with_actor(requests(store.command_log, "orders.status"), store, admin=True)
     r = r.withColumn("order_id", as_int(F.col("p.id"))).withColumn("status", F.col("p.status"))
-    r = lookup(r, store.shop_orders, "order_id", "id", [], "ord_")
-    r = r.withColumn("accepted", F.col("ok") & F.col("actor_ok") & F.col("ord_found")
-                     & F.coalesce(F.col("status").isin(*ORDER_STATUSES), F.lit(False)))
+    return r.withColumn("valid", F.col("ok") & F.col("actor_ok") & F.coalesce(F.col("status").isin(*ORDER_STATUSES), F.lit(False)))
+
+
+def set_order_status(store: Store) -> Changes:
+    r = lookup(status_requests(store), store.shop_orders, "order_id", "id", [], "ord_")
+    r = r.withColumn("accepted", F.col("valid") & F.col("ord_found"))
     last = r.filter("accepted").groupBy(F.col("order_id").alias("id")).agg(
         F.max_by(F.struct("status", "ts"), "seq").alias("l")).select(
         "id", F.col("l.status").alias("status"), F.col("l.ts").alias("updated_at"))

@@ -217,7 +217,7 @@ def deactivate_products(t):
     return out
 
 
-def publish_catalog(t):
+def _published(t):
     """Creates, updates and deletes one at a time on a copy of the products."""
     ids = {seq: pid for seq, ok, pid, _, _ in create_products(t) if ok}
     now = dict(t, products=[dict(p) for p in t["products"]])
@@ -228,13 +228,13 @@ def publish_catalog(t):
         p = r["p"]
         if kind == "create" and seq in ids:
             pid = ids[seq]
-            rows[pid] = {"id": pid, "name": trim(text(p["name"])), "price": money(to_num(p["price"])),
+            rows[pid] = {"id": pid, "name": trim(text(p["name"])), "description": trim(text(p["description"])), "price": money(to_num(p["price"])),
                          "category_id": to_int(p["category_id"]), "status": "active"}
             now["products"].append(rows[pid])
             bodies[pid] = p
         elif kind == "update" and _patch_ok(now, r):
             row = rows[to_int(p["id"])]
-            for field, read in (("name", lambda v: trim(text(v))), ("price", lambda v: money(to_num(v))),
+            for field, read in (("name", lambda v: trim(text(v))), ("description", lambda v: trim(text(v))), ("price", lambda v: money(to_num(v))),
                                 ("category_id", to_int), ("status", text)):
                 if p.get(field) is not None:
                     row[field] = read(p[field])
@@ -257,7 +257,38 @@ def publish_catalog(t):
                    {k: text(v) for k, v in (b.get("specifications") or {}).items()})
         else:
             own = (images.get(pid, []), [], specs.get(pid, {}))
-        out.append((pid, row["name"], row["price"], cats.get(row["category_id"]), *own))
+        out.append((pid, row["name"], row["price"], cats.get(row["category_id"]), *own, row["description"]))
+    return out
+
+
+def publish_catalog(t):
+    return [page[:-1] for page in _published(t)]
+
+
+def build_search_index(t):
+    hits = {}
+    for pid, name, _, category, _, features, specs, description in _published(t):
+        for value in (name, description, category, *features, *specs, *specs.values()):
+            for word in slug(value).split("-") if value is not None else ():
+                if word:
+                    hits[word, pid] = hits.get((word, pid), 0) + 1
+    pages = {}
+    for word, _ in hits:
+        pages[word] = pages.get(word, 0) + 1
+    return [(word, pid, n, pages[word]) for (word, pid), n in hits.items()]
+
+
+def audit_checkout_prices(t):
+    placed = {seq: order for seq, ok, order, *_ in checkout_orders(t)[0] if ok}
+    prices = {p["id"]: p["price"] for p in t["products"]}
+    out = []
+    for seq, kind, r in sorted([(r["seq"], "pay", r) for r in reqs(t, "orders.create")] + [(r["seq"], "set", r) for r in reqs(t, "products.update")],
+                               key=lambda e: e[0]):
+        if kind == "set" and _patch_ok(t, r) and r["p"].get("price") is not None:
+            prices[to_int(r["p"]["id"])] = money(to_num(r["p"]["price"]))
+        elif kind == "pay" and seq in placed:
+            for i, (pid, _, price, quantity) in enumerate(_order_lines(t, r["p"])):
+                out.append((seq, i, placed[seq], pid, quantity, money(price), prices[pid], (prices[pid] - money(price)) * quantity))
     return out
 
 

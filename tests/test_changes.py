@@ -34,7 +34,7 @@ SIMPLE = [
     "deactivate_categories", "decrement_stock", "set_order_status", "cancel_orders", "add_to_cart",
     "set_cart_quantity", "remove_cart_items", "clear_carts", "add_to_wishlist", "remove_from_wishlist",
     "register_users", "patch_profiles", "set_user_status", "price_checkout", "screen_image_uploads",
-    "product_slugs", "normalize_emails", "publish_catalog",
+    "product_slugs", "normalize_emails", "publish_catalog", "build_search_index", "audit_checkout_prices",
 ]
 
 
