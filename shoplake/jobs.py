@@ -23,6 +23,7 @@ from shoplake.session import scratch_path
 from shoplake.sources import commands, export, seed
 from shoplake.sources.tables import Store, load_shop_tables as table_report, load_table, snapshot, table_path, write_tables
 from shoplake.streaming import carts as cart_stream
+from shoplake.streaming import messages as message_stream
 from shoplake.streaming import ratings as ratings_stream
 from shoplake.streaming import stock as stock_stream
 
@@ -521,3 +522,8 @@ def stream_ratings(spark: SparkSession, path: str) -> DataFrame:
 def stream_carts(spark: SparkSession, path: str) -> DataFrame:
     return cart_stream.stream_carts(spark, _log(path), _store(spark, path),
                                     scratch_path(spark, "carts"), scratch_path(spark, "carts-checkpoint"))
+
+
+def stream_order_messages(spark: SparkSession, path: str) -> DataFrame:
+    return message_stream.stream_order_messages(spark, _log(path), _store(spark, path), scratch_path(spark, "messages"),
+                                                scratch_path(spark, "messages-checkpoint"), ADMIN_EMAIL)

@@ -419,6 +419,31 @@ def checkout_orders(t):
     return out, headers, new_lines
 
 
+def order_messages(t):
+    """One message per placed order and per accepted change of a status, in arrival order."""
+    emails = {u["id"]: u["email"] for u in t["users"]}
+    ids = {seq: order for seq, ok, order, *_ in checkout_orders(t)[0] if ok}
+    orders = {o["id"]: (o["user_id"], [], o["total_amount"]) for o in t["shop_orders"]}
+    for i in sorted(t["order_items"], key=lambda i: i["id"]):
+        if i["order_id"] in orders:
+            orders[i["order_id"]][1].append((i["product_name"], i["quantity"], i["product_price"], i["total_price"]))
+    out = []
+    for r in sorted(reqs(t, "orders.create") + reqs(t, "orders.status"), key=lambda r: r["seq"]):
+        p = r["p"]
+        if r["seq"] in ids:
+            lines = [(name, q, money(price), money(price * q)) for _, name, price, q in _order_lines(t, p)]
+            total = money(sum(price * q for _, _, price, q in _order_lines(t, p)))
+            orders[ids[r["seq"]]] = (r["actor_id"], lines, total)
+            out.append((r["seq"], ids[r["seq"]], "pending", "Received", text(p["shippingAddress"].get("email")), lines, total))
+        elif r["kind"] == "orders.status" and p is not None and admin(t, r["actor_id"]):
+            order, status = to_int(p.get("id")), p.get("status")
+            if order in orders and status in ("pending", "processing", "shipped", "delivered", "cancelled"):
+                user, lines, total = orders[order]
+                word = "Received" if status == "pending" else "Updated"
+                out.append((r["seq"], order, status, word, emails.get(user), lines, total))
+    return out
+
+
 def decrement_stock(t):
     _, _, lines = checkout_orders(t)
     stock = {p["id"]: p["stock"] for p in t["products"]}

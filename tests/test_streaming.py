@@ -3,14 +3,17 @@ and a restart from the checkpoint."""
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+import models
+from oracle import _norm
 from shoplake.plans.changes import carts as cart_changes
 from shoplake.plans.changes.common import Changes
 from shoplake.plans.changes.products import refresh_ratings
 from shoplake.sources.tables import Store
-from shoplake.streaming import carts, ratings, stock
+from shoplake.streaming import carts, messages, ratings, stock
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +124,30 @@ def test_lines_made_by_adds_can_be_changed(spark, tmp_path):
         lines = {(r.id, r.product_id, r.quantity) for r in tables["cart_items"].collect()}
         assert lines == {(56, 2, 1), (59, 2, 9), (61, 1, 5)}
         assert {(r.id, r.user_id) for r in tables["cart_sessions"].collect()} == {(4, 7), (10, None), (16, 8)}
+
+
+def test_order_messages_restart(spark, sf, tmp_path):
+    """Requests about orders that the log places are added: the given ones name stored orders."""
+    t = models.load(sf)
+    store = Store.open(spark, sf)
+    placed = [(seq, order) for seq, ok, order, *_ in models.checkout_orders(t)[0] if ok]
+    log = pq.read_table(os.path.join(sf, "command_log.parquet")).sort_by("seq")
+    last, admin = max(r["seq"] for r in t["command_log"]), next(u["id"] for u in t["users"] if u["role"] == "admin" and u["status"] == "active")
+    extra = [{"seq": last + i + 1, "ts": t["command_log"][0]["ts"], "actor_id": admin, "kind": "orders.status",
+              "payload": f'{{"id": {order}, "status": "shipped"}}'} for i, (_, order) in enumerate(placed[:5] + placed[-5:])]
+    # One names an order before it is placed.
+    extra.append({**extra[0], "seq": 0, "payload": extra[-1]["payload"]})
+    log = pa.concat_tables([pa.Table.from_pylist(extra[-1:], log.schema), log, pa.Table.from_pylist(extra[:-1], log.schema)])
+    n = log.num_rows
+    parts = [log.slice(i * n // 6, (i + 1) * n // 6 - i * n // 6) for i in range(6)]
+    parts[4] = pa.concat_tables([parts[4], parts[1]])                        # delivered again
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for names, files in (([0, 1, 2], 2), ([3, 4, 5], 1)):
+        _feed(src, parts, names)
+        messages.start_messages_stream(spark, src, store, out, ck, "shop@x.example", max_files=files)
+    columns = ["seq", "order_id", "status", "subject_word", "to_email", "lines", "total_amount"]
+    got = sorted(tuple(_norm([tuple(x) for x in r[c]] if c == "lines" else r[c]) for c in columns) for r in messages.current_messages(spark, out).collect())
+    want = models.order_messages({**t, "command_log": log.to_pylist()})
+    assert got == sorted(tuple(_norm(v) for v in row) for row in want)
+    assert {extra[i]["seq"] for i in range(10)} <= {row[0] for row in got} and 0 not in {row[0] for row in got}
+    assert spark.read.parquet(f"{out}/outbox").groupBy("seq", "recipient_role").count().filter("count > 1").isEmpty()
