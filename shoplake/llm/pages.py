@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -32,6 +33,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_CLASSES = re.compile(r"""\b(?:class|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 # Elements that hold no article text, by tag and by words in their class, id or role.
 NO_CONTENT = {"nav", "footer", "aside", "form", "head", "title", "button", "select", "menu", "dialog", "object", "canvas", "video", "audio"}
@@ -39,6 +41,11 @@ NO_CONTENT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|header|masthead"
     r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|social|share|sharing|related|recommended|comments?"
     r"|disqus|replies|reply|complementary|contentinfo|navigation|search)(?:$|[\s_-])", re.I)
+# Inside an article only a whole class or role counts: an ``entry-header`` there is the
+# article's own, and an ``id`` names what the section is about.
+NO_CONTENT_IN_ARTICLE = re.compile(
+    r"(?:^|\s)(?:ads?|advert(?:s|isement)?|ad-\w+|sponsored|promo|breadcrumbs?|sidebar|cookie-notice|popup|modal|newsletter|subscribe|social|share"
+    r"|sharing|share-buttons|related|related-posts|recommended|comments?|comments-area|comment-list|disqus|navigation|complementary|contentinfo)(?:$|\s)", re.I)
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre",
           "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | NO_CONTENT
@@ -60,7 +67,7 @@ def parse(html: str) -> Element:
     """A tree of elements and strings.  Unclosed elements end with their parent;
     closing tags without an open element are ignored."""
     root = Element("html", False, False, False)
-    stack, at = [root], 0
+    stack, at, open_tags = [root], 0, Counter()
     for token in _TOKEN.finditer(html):
         if token.start() > at:
             stack[-1].parts.append(html[at : token.start()])
@@ -69,23 +76,26 @@ def parse(html: str) -> Element:
         if not tag:
             continue
         if token[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            while open_tags[tag]:
+                open_tags[stack[-1].tag] -= 1
+                if stack.pop().tag == tag:
+                    break
             continue
         ends = ENDS.get(tag) or ({"p"} if tag in BLOCKS else ())
         while len(stack) > 1 and (stack[-1].tag in ends or "p" in ends and stack[-1].tag not in BLOCKS
-                                  and any(e.tag == "p" for e in stack)):
-            stack.pop()
+                                  and open_tags["p"]):
+            open_tags[stack.pop().tag] -= 1
         inside = stack[-1].marked
-        names = " ".join(_NAMES.findall(token[4])) if token[4] else ""
+        find, unwanted = (_CLASSES, NO_CONTENT_IN_ARTICLE) if stack[-1].article else (_NAMES, NO_CONTENT_NAMES)
+        names = " ".join(find.findall(token[4])) if token[4] else ""
         element = Element(tag, tag in NO_CONTENT or tag == "header" and not inside
-                          or bool(names and tag not in ("html", "body", "article", "main") and NO_CONTENT_NAMES.search(names.replace('"', " ").replace("'", " ")))
+                          or bool(names and tag not in ("html", "body", "article", "main") and unwanted.search(names.replace('"', " ").replace("'", " ")))
                           or bool(token[4] and _HIDDEN.search(token[4])), inside or tag in ("article", "main"),
                           stack[-1].article or tag == "article")
         stack[-1].parts.append(element)
         if tag not in VOID:
             stack.append(element)
+            open_tags[tag] += 1
     if at < len(html):
         stack[-1].parts.append(html[at:])
     return root
