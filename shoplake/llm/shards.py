@@ -17,8 +17,9 @@ SLOTS = 4096
 MAP_SCHEMA = "version int, virtual_slot int, shard int, bytes bigint, rows bigint"
 
 
-def virtual_slot(doc_id: Column) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS)).cast("int")
+def virtual_slot(doc_id: Column, text: Column) -> Column:
+    """The text counts too, so that rows without an id, or with the same one, spread out."""
+    return F.pmod(F.xxhash64(doc_id, text), F.lit(SLOTS)).cast("int")
 
 
 def record_size(text: Column) -> Column:
@@ -28,7 +29,7 @@ def record_size(text: Column) -> Column:
 
 def slot_sizes(docs: DataFrame) -> DataFrame:
     """``virtual_slot``, ``bytes`` and ``rows``: at most ``SLOTS`` rows."""
-    return docs.groupBy(virtual_slot(F.col("doc_id")).alias("virtual_slot")).agg(
+    return docs.groupBy(virtual_slot(F.col("doc_id"), F.col("text")).alias("virtual_slot")).agg(
         F.sum(record_size(F.col("text"))).alias("bytes"), F.count("*").alias("rows"))
 
 
@@ -87,12 +88,12 @@ def assign_shards(docs: DataFrame, slot_map: DataFrame) -> DataFrame:
     for every row of ``docs``.  ``slot`` is the row's place in its shard, from 0
     without gaps.  Rows are numbered within their virtual slot, and each virtual
     slot starts where the one before it in the shard ends, so no task needs a whole
-    shard.  Null ids share one virtual slot; a null text has no bytes, and the
+    shard.  A null text has no bytes, and the
     checksum of nothing.  Repeated rows each take a place."""
     rows = docs.select(
         "doc_id", record_size(F.col("text")).alias("size"),
         F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))).alias("text_crc32"),
-        virtual_slot(F.col("doc_id")).alias("virtual_slot"))
+        virtual_slot(F.col("doc_id"), F.col("text")).alias("virtual_slot"))
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = slot_map.select("virtual_slot", "shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
     place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size"))
