@@ -53,7 +53,8 @@ def _encoder(vocabulary: bytes):
         raise ValueError("token ids must fit in 16 bits")
 
     def encode(text: str) -> np.ndarray:
-        return np.array([*(exact if _DOUBLE_SPACE.search(text) else single).encode_ordinary(text), end], dtype=np.uint16)
+        tokens = (exact if _DOUBLE_SPACE.search(text) else single).encode_to_numpy(text)
+        return np.append(tokens.astype(np.uint16), np.uint16(end))
 
     return encode
 
@@ -64,7 +65,7 @@ def _counter(shared):
         encode, inside, check = _encoder(shared.value), 0, 0
         for batch in batches:
             sizes, before, checks = [], [], []
-            for text in batch.column("text").to_pylist():
+            for text in (value.as_py() for value in batch.column("text")):  # one text at a time
                 tokens = encode(text) if text else _NO_TOKENS
                 check = zlib.crc32(tokens, check)
                 sizes.append(len(tokens))
