@@ -3,7 +3,8 @@
 Requests are applied kind by kind in an order that respects their
 dependencies (accounts, then catalog, then orders, stock movements, reviews, wishlists,
 carts, payments and content); within a kind every request is decided in arrival
-order by its change job.  The tables a step changes are written to a fresh
+order by its change job.  Requests that change the same rows are applied together in
+arrival order: all product requests, and cart adds, updates and removals.  The tables a step changes are written to a fresh
 folder after it, which keeps query plans short and lets a lost executor
 recompute from the last written state rather than from the start.
 """
@@ -37,9 +38,7 @@ STEPS: list[list[tuple[str, Callable[[Store], Changes]]]] = [
     [("users.register", users.register_users), ("users.status", users.set_user_status),
      ("users.profile", users.patch_profiles)],
     [("categories.create", catalog.create_categories), ("categories.update", catalog.patch_categories),
-     ("products.create", products.create_products), ("products.update", products.patch_products),
-     ("products.update children", products.replace_product_children),
-     ("products.delete", products.deactivate_products), ("categories.delete", catalog.deactivate_categories)],
+     ("products.create, products.update and products.delete", products.update_catalog), ("categories.delete", catalog.deactivate_categories)],
     [("orders.create", orders.checkout), ("orders.status", orders.set_order_status),
      ("orders.cancel", orders.cancel_orders), ("stock.move", move_stock),
      ("products.review", products.refresh_ratings)],

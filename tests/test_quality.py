@@ -12,9 +12,10 @@ import models
 from oracle import assert_same
 from shoplake import jobs
 from shoplake.plans import quality
+from shoplake.plans.changes.products import create_products
 from shoplake.session import scratch_path
 from shoplake.sources import seed
-from shoplake.sources.schemas import SHOP_TABLES
+from shoplake.sources.schemas import ALL_TABLES, SHOP_TABLES
 from shoplake.sources.tables import SchemaMismatch, Store, load_table
 from test_changes import check, model_rows, spark_rows
 
@@ -170,3 +171,20 @@ def test_validation_covers_every_kind(spark, sf):
     kinds = {r.kind for r in quality.validate_commands(Store.open(spark, sf)).select("kind").distinct().collect()}
     assert kinds <= set(KNOWN_KINDS)
     assert set(quality._rules()) == set(KNOWN_KINDS)
+
+
+def test_products_need_a_stock(spark):
+    """Invented create requests that differ in their stock only."""
+    t = dt.datetime(2024, 1, 1)
+    stocks = ['"stock": 0,', '"stock": "7",', "", '"stock": null,', '"stock": -1,', '"stock": 1.5,', '"stock": "many",']
+    log = spark.createDataFrame([(i, t, 1, "products.create", f'{{{stock} "name": "Tea", "description": "Green", "price": 3, "category_id": 1}}')
+                                 for i, stock in enumerate(stocks)], SHOP_TABLES["command_log"])
+    store = Store(spark, {
+        "command_log": log, "users": spark.sql("select 1L id, 'admin' role, 'active' status"),
+        "categories": spark.sql("select 1L id, 'Teas' name, 'active' status"),
+        **{name: spark.createDataFrame([], ALL_TABLES[name]) for name in ("products", "product_images", "product_features", "product_specifications")}})
+    valid = {r.seq: (r.valid, [f.field for f in r.failures]) for r in quality.validate_commands(store).collect()}
+    assert valid == {i: (i < 2, ["stock"] * (i > 1)) for i in range(7)}
+    changes = create_products(store)
+    assert {r.seq: r.accepted for r in changes.outcomes.collect()} == {i: i < 2 for i in range(7)}
+    assert sorted(r.stock for r in changes.tables["products"].collect()) == [0, 7]
