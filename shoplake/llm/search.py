@@ -1,12 +1,13 @@
 """Exact top-k search by BM25 with block-max pruning.
 
 Documents are dealt to shards of bounded size.  A shard's task builds an inverted
-index whose postings lie in blocks of neighbouring documents, each with the highest
-score that the term reaches in it.  For a query, the sums of these maxima bound
-the score of every document in a block; blocks are scored from the highest bound down,
-and the rest is skipped once no bound reaches the k-th best score found.  Term and
-length statistics come from the whole corpus, so scores of different shards compare and
-their best rows merge into the exact result.
+index whose postings lie in blocks of documents of like length, each with the highest
+score that the term reaches in it.  A query's terms are taken from the highest bound
+down to the pivot, past which the other terms together cannot reach the k-th best score
+known.  Of these, only blocks are scored whose maxima can still lift a document to it.
+Shards are searched in growing groups, and each group starts from the best scores of those
+before it, so later shards return few rows.  Term and length statistics come from the
+whole corpus, so scores of different shards compare and merge into the exact result.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from shoplake.llm.words import texts_of, word_hashes
 
 K1, B = 1.2, 0.75
 SHARD_POSTINGS = 1_500_000
-BLOCK_ROWS = 64
+BLOCK_ROWS = 256
 QUERY_TERMS_PER_PASS = 4_000_000
+FIRST_SHARDS, GROWTH = 8, 8
+SLACK = 1e-8         # sums in another order may differ by less
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,40 +65,59 @@ class ShardIndex:
         self.block, self.block_max, self.block_at = block[first], np.maximum.reduceat(self.part, first), np.append(first, len(term))
         self.block_start = np.searchsorted(first, self.start)
         self.block_end = np.append(self.block_start[1:], len(first))
+        self.term_max = np.maximum.reduceat(self.part, self.start)
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the k best documents; of equal scores, the lowest ids."""
+    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and scores of the k best documents that score at least ``least``; of equal
+        scores, the lowest ids."""
         at = np.searchsorted(self.terms, terms)
         at[at == len(self.terms)] = 0
         known = self.terms[at] == terms
         at, weights = at[known], weights[known]
-        spans = _ranges(self.block_start[at], self.block_end[at])
-        weight = np.repeat(weights, self.block_end[at] - self.block_start[at])
-        block = self.block[spans]
-        bounds = np.bincount(block, weight * self.block_max[spans])
-        order = np.argsort(-bounds, kind="stable")
-        by_block = np.argsort(block, kind="stable")
-        edges = np.searchsorted(block[by_block], np.arange(len(bounds) + 1))
-        rows, scores, least, done, step = np.empty(0, int), np.empty(0), 0.0, 0, 4
-        while done < len(order) and bounds[order[done]] > 0 and bounds[order[done]] >= least - 1e-9:
-            chosen = order[done : done + step]
-            chosen = chosen[bounds[chosen] >= least - 1e-9]
-            picked = by_block[_ranges(edges[chosen], edges[chosen + 1])]
-            postings = _ranges(self.block_at[spans[picked]], self.block_at[spans[picked] + 1])
-            value = np.repeat(weight[picked], self.block_at[spans[picked] + 1] - self.block_at[spans[picked]]) * self.part[postings]
-            total = np.bincount(self.rows[postings], value)
-            found = np.flatnonzero(total)
-            rows, scores = np.concatenate((rows, found)), np.concatenate((scores, total[found]))
-            best = np.lexsort((self.ids[rows], -np.round(scores, 9)))[:k]
-            rows, scores = rows[best], scores[best]
-            least = scores[-1] if len(scores) == k else 0.0
-            done, step = done + step, step * 2
-        return rows, scores
+        bounds = weights * self.term_max[at]
+        order = np.argsort(-bounds)
+        at, weights = at[order], weights[order]
+        rest = np.append(np.cumsum(bounds[order][::-1])[::-1], 0.0)  # what the terms from here on can add
+        # Terms before the pivot are scored everywhere.
+        pivot = int(np.searchsorted(-rest, -(least or rest[0] / 4), side="right"))
+        pivot = min(pivot, len(at))
+        scores = self._sums(self.block_start[at[:pivot]], self.block_end[at[:pivot]], weights[:pivot])
+        alive = np.arange(len(self.ids))
+        while True:
+            if len(alive) > k:
+                least = max(least, np.partition(scores[alive], -k)[-k])
+            alive = alive[scores[alive] + rest[pivot] >= least - SLACK]
+            if pivot == len(at) or not len(alive):
+                break
+            # The other terms count only in blocks that can still reach the best scores.
+            start, end = self.block_start[at[pivot:]], self.block_end[at[pivot:]]
+            spans, weight = _ranges(start, end), np.repeat(weights[pivot:], end - start)
+            block = self.block[spans]
+            bound = np.bincount(block, weight * self.block_max[spans], minlength=len(self.ids) // BLOCK_ROWS + 1)
+            alive = alive[scores[alive] + bound[alive // BLOCK_ROWS] >= least - SLACK]
+            wanted = np.zeros(len(bound), dtype=bool)
+            wanted[alive // BLOCK_ROWS] = True
+            after = min(len(at), max(pivot + 1, int(np.searchsorted(-rest, -rest[pivot] / 3))))
+            taken = wanted[block]
+            taken[(end - start)[: after - pivot].sum() :] = False
+            scores += self._sums(spans[taken], spans[taken] + 1, weight[taken])
+            pivot = after
+        alive = alive[scores[alive] > 0]
+        best = alive[np.lexsort((self.ids[alive], -np.round(scores[alive], 9)))[:k]]
+        return best, scores[best]
+
+    def _sums(self, start: np.ndarray, end: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Score of each row from the postings of the blocks from each start to its end."""
+        start, end = self.block_at[start], self.block_at[end]
+        postings = _ranges(start, end)
+        return np.bincount(self.rows[postings], np.repeat(weights, end - start) * self.part[postings], minlength=len(self.ids))
 
 
 def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The numbers from each start to its end, one range after another."""
     size = end - start
+    if not len(size):
+        return np.empty(0, dtype=np.int64)
     return np.repeat(start - np.concatenate(([0], np.cumsum(size)[:-1])), size) + np.arange(size.sum())
 
 
@@ -109,8 +131,8 @@ def _searcher(shared, mean_length: float, k: int):
             index = ShardIndex(ids, terms, counts, np.array(lengths, dtype=float), mean_length)
             del ids, terms, counts
             queries, out, scores = [], [], []
-            for query, words, weights in shared.value:
-                found, score = index.top(words, weights, k)
+            for query, words, weights, least in shared.value:
+                found, score = index.top(words, weights, k, least)
                 queries += [query] * len(found)
                 out += index.ids[found].tolist()
                 scores += score.tolist()
@@ -151,13 +173,22 @@ def search_top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         F.collect_list("term").alias("terms"), F.collect_list(weight).alias("weights")), "query-terms")
 
     shards = max(-(-(total["postings"] or 0) // SHARD_POSTINGS), 1)
-    dealt = counted.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).repartitionById(shards, "shard").sortWithinPartitions("shard")
+    dealt = counted.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    best = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), "doc_id")
     found, held, size = None, [], 0
 
     def answered(block):
-        shared = spark.sparkContext.broadcast(block)
-        out = dealt.mapInArrow(_searcher(shared, total["mean"] or 1.0, k), "query_id bigint, doc_id bigint, score double")
-        return stored(out, "shard-results") if found is None else found.unionByName(stored(out, "shard-results"))
+        rows, least, first = None, {}, 0
+        while first < shards:
+            end = min(shards, max(FIRST_SHARDS, GROWTH * first))
+            shared = spark.sparkContext.broadcast([(*query, least.get(query[0], 0.0)) for query in block])
+            group = dealt.filter(F.col("shard").between(first, end - 1)).repartitionById(end - first, F.col("shard") - first)
+            part = stored(group.sortWithinPartitions("shard", "n_words").mapInArrow(
+                _searcher(shared, total["mean"] or 1.0, k), "query_id bigint, doc_id bigint, score double"), "shard-results")
+            rows, first = part if rows is None else rows.unionByName(part), end
+            if first < shards:  # one score for each query of the block
+                least = dict(rows.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") == k).select("query_id", "score").collect())
+        return rows if found is None else found.unionByName(rows)
 
     # Queries go to all shards in blocks of bounded size.
     for row in weighted.toLocalIterator():
@@ -167,5 +198,4 @@ def search_top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             found, held, size = answered(held), [], 0
     if held or found is None:
         found = answered(held)
-    best = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), "doc_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
