@@ -3,8 +3,8 @@
 Documents are dealt to shards of bounded size.  A shard's task builds an inverted
 index whose postings lie in blocks of documents of like length, each with the highest
 score that the term reaches in it.  A query's terms are taken from the highest bound
-down to the pivot, past which the other terms together cannot reach the k-th best score
-known.  Of these, only blocks are scored whose maxima can still lift a document to it.
+down to the pivot, past which the other terms together cannot reach half the k-th best
+score known.  Of these, only blocks are scored whose maxima can still lift a document to it.
 Shards are searched in growing groups, and each group starts from the best scores of those
 before it, so later shards return few rows.  Term and length statistics come from the
 whole corpus, so scores of different shards compare and merge into the exact result.
@@ -78,18 +78,14 @@ class ShardIndex:
         order = np.argsort(-bounds)
         at, weights = at[order], weights[order]
         rest = np.append(np.cumsum(bounds[order][::-1])[::-1], 0.0)  # what the terms from here on can add
-        # Terms before the pivot are scored everywhere.
-        pivot = int(np.searchsorted(-rest, -(least or rest[0] / 4), side="right"))
-        pivot = min(pivot, len(at))
+        # Terms before the pivot are scored everywhere; those after it reach half the k-th best score at most.
+        pivot = min(int(np.searchsorted(-rest, -(least or rest[0]) / 2)), len(at))
         scores = self._sums(self.block_start[at[:pivot]], self.block_end[at[:pivot]], weights[:pivot])
-        alive = np.arange(len(self.ids))
-        while True:
-            if len(alive) > k:
-                least = max(least, np.partition(scores[alive], -k)[-k])
-            alive = alive[scores[alive] + rest[pivot] >= least - SLACK]
-            if pivot == len(at) or not len(alive):
-                break
-            # The other terms count only in blocks that can still reach the best scores.
+        if len(scores) > k:
+            least = max(least, np.partition(scores, -k)[-k])
+        alive = np.flatnonzero(scores + rest[pivot] >= least - SLACK)
+        if pivot < len(at) and len(alive):
+            # The others count only in blocks that can still reach the best scores.
             start, end = self.block_start[at[pivot:]], self.block_end[at[pivot:]]
             spans, weight = _ranges(start, end), np.repeat(weights[pivot:], end - start)
             block = self.block[spans]
@@ -97,12 +93,9 @@ class ShardIndex:
             alive = alive[scores[alive] + bound[alive // BLOCK_ROWS] >= least - SLACK]
             wanted = np.zeros(len(bound), dtype=bool)
             wanted[alive // BLOCK_ROWS] = True
-            after = min(len(at), max(pivot + 1, int(np.searchsorted(-rest, -rest[pivot] / 3))))
             taken = wanted[block]
-            taken[(end - start)[: after - pivot].sum() :] = False
             scores += self._sums(spans[taken], spans[taken] + 1, weight[taken])
-            pivot = after
-        alive = alive[scores[alive] > 0]
+        alive = alive[(scores[alive] > 0) & (scores[alive] >= least - SLACK)]
         best = alive[np.lexsort((self.ids[alive], -np.round(scores[alive], 9)))[:k]]
         return best, scores[best]
 
