@@ -170,9 +170,11 @@ def train_license_model(docs: DataFrame, ordinary_lines: int = ORDINARY_LINES) -
 
 
 def _softmax(logits: str, temperature: float = 1.0) -> Column:
-    top = F.array_max(logits)
-    raised = F.transform(logits, lambda x: F.exp((x - top) / temperature))
-    return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
+    def shares(raised: Column) -> Column:
+        total = F.aggregate(raised, F.lit(0.0), lambda a, b: a + b)
+        return _once(total, lambda whole: F.transform(raised, lambda x: x / whole))
+
+    return _once(F.array_max(logits), lambda top: _once(F.transform(logits, lambda x: F.exp((x - top) / temperature)), shares))
 
 
 def _logits(texts: DataFrame, model: DataFrame, *keys: str) -> DataFrame:
