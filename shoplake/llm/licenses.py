@@ -12,9 +12,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
-from functools import reduce
-from itertools import accumulate
-from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -27,7 +24,6 @@ UNKNOWN = "unknown"
 ORDINARY_LINES = 500
 ORDINARY_CHARS = 2000
 PASSAGE_CHARS = 80   # longer templates are passages, shorter ones names
-NAME_WORDS = 8
 CONFIRMED_SHARE = 0.7
 LEAST_PROBABILITY = 0.3
 TEMPERATURES = (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0)
@@ -129,7 +125,7 @@ def row_key() -> Column:
 
 
 def _examples(docs: DataFrame, ordinary: int) -> DataFrame:
-    """``family``, ``body``, ``bare`` (without text of the corpus) and ``grams``: every name and other thing in every phrase and every
+    """``family``, ``body``, ``bare`` (not put inside other text) and ``grams``: every name and other thing in every phrase and every
     passage without each of its words in turn, alone and inside ordinary text, and the
     ordinary text itself.  That is at most ``ordinary`` short paragraphs of the corpus
     without a word of licences, those with the lowest hashes."""
@@ -143,7 +139,7 @@ def _examples(docs: DataFrame, ordinary: int) -> DataFrame:
     rows = named + [(UNKNOWN, text) for text in plain]
     if plain:
         rows += [(family, f"{plain[i % len(plain)]} {text} {plain[(7 * i + 3) % len(plain)]}") for i, (family, text) in enumerate(named)]
-    written = [(family, text, i < len(named)) for i, (family, text) in enumerate(rows)]
+    written = [(family, text, i < len(named) + len(plain)) for i, (family, text) in enumerate(rows)]
     return docs.sparkSession.createDataFrame(written, "family string, body string, bare boolean").withColumn("grams", grams(F.col("body")))
 
 
@@ -158,7 +154,7 @@ def train_license_model(docs: DataFrame, ordinary_lines: int = ORDINARY_LINES) -
         "label", (F.array_position(order, F.col("family")) - 1).cast("double"))
     examples = stored(examples.coalesce(1), "license-examples")
     kept_out = F.pmod(F.xxhash64("body", F.lit(3)), F.lit(5)) == 0
-    # N-grams that only ordinary text has say nothing about licences, and would be nearly all of them.
+    # Examples inside other text repeat that text's n-grams, which would then be nearly all of the vocabulary.
     vocabulary = CountVectorizer(inputCol="grams", outputCol="features", minDF=3, binary=True).fit(examples.filter("bare"))
     fitted = LogisticRegression(family="multinomial", regParam=0.0005, elasticNetParam=1.0, maxIter=40, standardization=False).fit(
         vocabulary.transform(examples.filter(~kept_out)))
@@ -193,29 +189,16 @@ def _logits(texts: DataFrame, model: DataFrame, *keys: str) -> DataFrame:
     return known.groupBy(*keys).agg(F.array(*sums).alias("logits"))
 
 
-def _least_words(template: set[str]) -> int:
-    """How many of a template's words any paragraph that it confirms must have.  A missing
-    word takes at least the n-grams away that begin with it."""
-    begun = sorted(Counter(gram.split(" ")[0] for gram in template).values())
-    return sum(lost > (1 - CONFIRMED_SHARE) * len(template) for lost in accumulate(begun))
-
-
-def _near_templates(words: Column, templates: list[set[str]]) -> Column:
-    """False only for paragraphs that have too few words of every template to be confirmed by it."""
-    by_need: dict[int, set[str]] = {}
-    uses = Counter(word for found in templates for word in found if " " not in word)
-    telling: set[str] = set()
+def _telling(templates: list[set[str]]) -> tuple[set[str], set[str]]:
+    """N-grams of which every paragraph has one that a template confirms, and words of which
+    every such paragraph has one.  A paragraph may lack a part of a template's n-grams, so it
+    has one of any larger part; those with long words are the rarest."""
+    uses = Counter(gram for found in templates for gram in found if " " not in gram)
+    runs: set[str] = set()
     for found in templates:
-        words_in = [gram for gram in found if " " not in gram]
-        is_name = len(words_in) <= NAME_WORDS
-        # Rarest first, as far as one can guess: in names the word that few others have, in passages long words.
-        words_in.sort(key=lambda word: (uses[word] if is_name else 0, -len(word), word))
-        need = _least_words(found)
-        by_need.setdefault(need, set()).update(words_in)
-        # Whoever has that many of the words has one of these.
-        telling.update(words_in[: len(words_in) - need + 1])
-    tests = [F.size(F.array_intersect(words, F.lit(sorted(known)))) >= need for need, known in sorted(by_need.items())]
-    return F.arrays_overlap(words, F.lit(sorted(telling))) & reduce(or_, tests)
+        rarest = sorted(found, key=lambda gram: (-max(map(len, gram.split(" "))), -gram.count(" "), -len(gram), gram))
+        runs.update(rarest[: int((1 - CONFIRMED_SHARE) * len(found)) + 1])
+    return runs, {max(run.split(" "), key=lambda word: (len(word), -uses[word], word)) for run in runs}
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
@@ -226,7 +209,8 @@ def license_notices(docs: DataFrame) -> DataFrame:
     model = train_license_model(docs)
     templates = template_table(docs.sparkSession)
     wanted = [set(row["grams"]) for row in templates.select("grams").collect()]  # the constant above
-    near = document_paragraphs(docs).filter(_once(words_of(F.col("body")), lambda words: _near_templates(words, wanted)))
+    runs, words = (F.lit(sorted(found)) for found in _telling(wanted))
+    near = document_paragraphs(docs).filter(F.arrays_overlap(words_of(F.col("body")), words) & F.arrays_overlap(grams(F.col("body")), runs))
     near = stored(near.dropDuplicates(["row_key", "paragraph"]), "license-paragraphs").withColumn("grams", grams(F.col("body")))
     families = F.array(*map(F.lit, [*TEMPLATES, UNKNOWN]))
     scored = _logits(near, model, "row_key", "paragraph").select("row_key", "paragraph", F.explode(
