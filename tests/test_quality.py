@@ -153,6 +153,23 @@ def test_typed_commands_and_quarantine(spark, sf, tmp_path):
     assert len(os.listdir(out)) == len(KNOWN_KINDS) + 1
 
 
+def test_typed_commands_shuffle_the_log_once(spark):
+    from shoplake.sources.commands import typed_commands
+
+    t = dt.datetime(2024, 1, 1)
+    # A made-up log with a repeated delivery, a cut-off payload and a kind in the wrong case.
+    log = spark.createDataFrame([
+        (1, t, 5, "cart.add", '{"productId": 7, "quantity": "2"}'), (1, t, 5, "cart.add", '{"productId": 7, "quantity": "2"}'),
+        (2, t, None, "cart.add", '{"productId": 7'), (3, t, 5, "Cart.Add", "{}"), (4, t, 5, "cart.clear", "{}"),
+    ], SHOP_TABLES["command_log"])
+    tables = typed_commands(log)
+    assert [tuple(r) for r in tables["cart.add"].collect()] == [(1, t, 5, "7", "2", None)]
+    assert {(r.seq, r.state, r.payload) for r in tables["quarantine"].collect()} == {
+        (2, "malformed", '{"productId": 7'), (3, "unknown", "{}")}
+    assert [r.seq for r in tables["cart.clear"].collect()] == [4]
+    assert not any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in tables.values())
+
+
 def test_log_copies_are_checked(spark):
     t = dt.datetime(2024, 1, 1)
     # A made-up log: seq 1 is delivered twice identically, seq 2 twice with different bodies.
