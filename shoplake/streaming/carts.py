@@ -132,7 +132,9 @@ def _updater(highest: int):
         for event in sorted((json.loads(e) for batch in batches for e in batch["event"]), key=lambda e: e["seq"]):
             cart.apply(event, highest)
         state.update((cart.saved(),))
-        yield _table(cart.rows(key[0]))
+        # Most carts change a line or two: one text costs far less than a typed table of each.
+        columns = [part.split()[0] for part in OUT_SCHEMA.split(", ")]
+        yield pd.DataFrame({"rows": [json.dumps([dict(zip(columns, row)) for row in cart.rows(key[0])])]})
 
     return update
 
@@ -175,7 +177,9 @@ def start_carts_stream(spark: SparkSession, source: str, store: Store, out: str,
     events = cart_events(store, log_stream(spark, source, max_files).dropDuplicates(["seq"]))
     highest = next_id(store.cart_items).first()["_base"]
     changes = events.groupBy("session_id").applyInPandasWithState(
-        _updater(highest), OUT_SCHEMA, "cart string", "update", GroupStateTimeout.NoTimeout)
+        _updater(highest), "rows string", "cart string", "update", GroupStateTimeout.NoTimeout)
+    fields = ", ".join(column.replace(" ", ": ", 1) for column in OUT_SCHEMA.split(", "))
+    changes = changes.select(F.inline(F.from_json("rows", f"array<struct<{fields}>>")))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
