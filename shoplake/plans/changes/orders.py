@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 from shoplake.functions.text import is_blank, strip
 from shoplake.functions.values import as_int, as_number, since_epoch
 from shoplake.operators.ids import assign_ids, next_id
+from shoplake.operators.materialize import share
 from shoplake.plans.changes.common import Changes, last_values, lookup, mark_first, with_actor
 from shoplake.plans.orders import order_confirmations
 from shoplake.sources.commands import requests
@@ -70,6 +71,7 @@ def checkout(store: Store) -> Changes:
     confirmation records, as one batch.  Prices keep all their digits until a line's
     total is rounded; an amount that its column can't hold is stored as null."""
     r, lines = _order_requests(store)
+    r = share(r)
     acc = assign_ids(r.filter("accepted"), "seq", next_id(store.shop_orders), "order_id")
     subtotal = F.col("subtotal").try_cast("decimal(20,2)")
     outcomes = r.join(acc.select("seq", "order_id"), "seq", "left").select(
@@ -89,10 +91,10 @@ def checkout(store: Store) -> Changes:
         F.col(f"{addr}.state").alias("shipping_state"), F.col(f"{addr}.zipCode").alias("shipping_zip_code"),
         F.col("ts").alias("created_at"))
     new_lines = lines.join(acc.select("seq", "order_id", "ts"), "seq")
-    new_lines = assign_ids(new_lines, "seq", next_id(store.order_items), "id", then=("pos",)).select(
+    new_lines = share(assign_ids(new_lines, "seq", next_id(store.order_items), "id", then=("pos",)).select(
         "id", "order_id", "product_id", "product_name", F.col("product_price").try_cast("decimal(10,2)").alias("product_price"),
         "quantity", F.col("total_price").try_cast("decimal(10,2)").alias("total_price"),
-        F.col("ts").alias("created_at"))
+        F.col("ts").alias("created_at")))
     orders_new = headers.select(
         F.col("order_id").alias("id"), "order_number", "user_id", "status", F.col("subtotal").try_cast("decimal(10,2)").alias("subtotal"),
         "shipping_cost", "tax_amount", F.col("total_amount").try_cast("decimal(10,2)").alias("total_amount"), "shipping_address",

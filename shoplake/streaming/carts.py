@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions.values import as_int
 from shoplake.operators.ids import next_id
+from shoplake.operators.materialize import share
 from shoplake.plans.carts import first_sessions
 from shoplake.plans.changes.carts import made_session
 from shoplake.plans.changes.common import Changes, with_actor
@@ -201,7 +203,9 @@ def stream_carts(spark: SparkSession, source: str, store: Store, out: str, check
 
 def change_carts(store: Store) -> Changes:
     """Apply all adds, quantity changes and removals of the log in arrival order, at once."""
-    events = cart_events(store, distinct_requests(store.command_log))
+    events = cart_events(store, distinct_requests(store.command_log.filter(F.col("kind").isin(*CART_KINDS))))
     highest = next_id(store.cart_items).first()["_base"]
     changes = events.repartition("session_id").sortWithinPartitions("session_id", "seq").mapInPandas(_folder(highest), OUT_SCHEMA)
+    # Both cart tables read the changes, lines twice; the carts are folded once.
+    changes = share(changes.withColumn("_run", F.lit(uuid.uuid4().hex))).drop("_run")
     return _carts_after(store, changes.filter("item_id is not null"), changes.filter("item_id is null"))

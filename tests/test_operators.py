@@ -44,6 +44,18 @@ def test_assign_ids_is_dense_and_ordered(spark):
     assert got == {s: 100 + i + 1 for i, s in enumerate(sorted(seqs))}
 
 
+def test_assign_ids_spreads_a_busy_log_over_tasks(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        numbered = assign_ids(spark.range(200_000).withColumnRenamed("id", "seq"), "seq", 0)
+        tasks = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sum(tasks) == 200_000 and max(tasks) < 100_000
+
+
 def test_pages_tile_the_whole_ordering(spark, sf):
     store = Store.open(spark, sf)
     p = filtered_products(store)
