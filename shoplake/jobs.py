sync_blog_tags: parse the request log once for posts, tags and links

Symptom: The job read the request log three times and the accounts four times, and a run over 10 times the shop tables was stopped at 1,501 MB of driver memory.
Evidence: Created posts, updates and deletions each parsed the log again, the spelling of tags was worked out for two tables, and the links were written twice. Input rows read over 0.03 GB: 1,816,928; JVM CPU 553 s a GB; 17 MB of shuffle written.
Fix: Blog requests are parsed and checked once and kept for the tables made from them, as are deletions and tag spellings. Decisions that are one of the changed tables are written once.
Effect: at 1 GB of input CPU 933 -> 409 s, shuffle 0.18 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 8.39 -> 1.37 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 242 -> 103 MB; at 6 GB of input CPU 1801 -> 673 s, shuffle 1.40 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 49.84 -> 8.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 372 -> 110 MB; with hot keys, at 1 GB of input CPU 811 -> 488 s, shuffle 0.18 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 8.39 -> 1.37 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 243 -> 103 MB.

@@ -37,10 +37,12 @@ def _store(spark: SparkSession, path: str) -> Store:
 
 def _applied(spark: SparkSession, changes: Changes) -> DataFrame:
     """Write what was decided and the new versions of the changed tables to a folder of
-    their own, free what the job kept in memory, and return the decisions as written."""
-    folder = write_tables({**changes.tables, "outcomes": changes.outcomes}, scratch_path(spark, "changes"))
+    their own, free what the job kept in memory, and return the decisions as written.
+    Decisions that are themselves one of the tables are written once, as that table."""
+    name = next((name for name, table in changes.tables.items() if table is changes.outcomes), "outcomes")
+    folder = write_tables({**changes.tables, name: changes.outcomes}, scratch_path(spark, "changes"))
     release_shared()
-    return spark.read.schema(changes.outcomes.schema).parquet(table_path(folder, "outcomes"))
+    return spark.read.schema(changes.outcomes.schema).parquet(table_path(folder, name))
 
 
 # Reports -------------------------------------------------------------------
