checkout_orders: number accepted orders once

Symptom: The job read the order table five times before writing its new version, and shuffled 153 MB for 0.08 GB of input.
Evidence: Each of the order table, the lines, the messages and the outcomes numbered the accepted orders anew, with another search for the highest order id and another shuffle of the requests. 6,419,983 input rows read.
Fix: Accepted orders are numbered once and kept with the few columns that an order needs, no longer with the raw request. Outcomes are the numbered orders and the rejected requests, so they need no join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1116 -> 921 s, shuffle 0.71 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 2.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 230 -> 162 MB; at 6 GB of input CPU 2596 -> 2233 s, shuffle 10.35 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 39.29 -> 12.50 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 306 -> 193 MB; with hot keys, at 1 GB of input CPU 1016 -> 1050 s, shuffle 0.71 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 2.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 230 -> 162 MB.

@@ -71,25 +71,26 @@ def checkout(store: Store) -> Changes:
     confirmation records, as one batch.  Prices keep all their digits until a line's
     total is rounded; an amount that its column can't hold is stored as null."""
     r, lines = _order_requests(store)
-    r = share(r)
-    acc = assign_ids(r.filter("accepted"), "seq", next_id(store.shop_orders), "order_id")
+    to = F.col("p.shippingAddress")
+    r = share(r.select(
+        "seq", "ts", "actor_id", "accepted", "n_lines", "subtotal", F.col("p.deliveryMethod").alias("shipping_method"),
+        to["address"].alias("shipping_address"), to["city"].alias("shipping_city"),
+        to["state"].alias("shipping_state"), to["zipCode"].alias("shipping_zip_code")))
+    # Numbered once for the order table, the lines, the messages and the outcomes.
+    acc = share(assign_ids(r.filter("accepted"), "seq", next_id(store.shop_orders), "order_id"))
     subtotal = F.col("subtotal").try_cast("decimal(20,2)")
-    outcomes = r.join(acc.select("seq", "order_id"), "seq", "left").select(
-        "seq", "accepted", "order_id",
-        F.when(F.col("accepted"), F.col("n_lines")).cast("int").alias("line_count"),
-        F.when(F.col("accepted"), subtotal).alias("subtotal"),
-        F.when(F.col("accepted"), subtotal).alias("total_amount"))
-    addr = "p.shippingAddress"
+    outcomes = acc.select(
+        "seq", "accepted", "order_id", F.col("n_lines").cast("int").alias("line_count"),
+        subtotal.alias("subtotal"), subtotal.alias("total_amount"),
+    ).unionByName(r.filter(~F.col("accepted")).select("seq", "accepted"), allowMissingColumns=True)
     headers = acc.select(
         "seq", "order_id", F.col("actor_id").alias("user_id"),
         F.concat(F.lit("ORD-"), epoch_millis(F.col("ts")).cast("string"), F.lit("-"),
                  F.format_string("%03d", F.col("order_id"))).alias("order_number"),
         F.lit("pending").alias("status"), subtotal.alias("subtotal"),
         F.lit(0).cast("decimal(10,2)").alias("shipping_cost"), F.lit(0).cast("decimal(10,2)").alias("tax_amount"),
-        subtotal.alias("total_amount"), F.col("p.deliveryMethod").alias("shipping_method"),
-        F.col(f"{addr}.address").alias("shipping_address"), F.col(f"{addr}.city").alias("shipping_city"),
-        F.col(f"{addr}.state").alias("shipping_state"), F.col(f"{addr}.zipCode").alias("shipping_zip_code"),
-        F.col("ts").alias("created_at"))
+        subtotal.alias("total_amount"), "shipping_method", "shipping_address", "shipping_city", "shipping_state",
+        "shipping_zip_code", F.col("ts").alias("created_at"))
     new_lines = lines.join(acc.select("seq", "order_id", "ts"), "seq")
     new_lines = share(assign_ids(new_lines, "seq", next_id(store.order_items), "id", then=("pos",)).select(
         "id", "order_id", "product_id", "product_name", F.col("product_price").try_cast("decimal(10,2)").alias("product_price"),
