place_orders: check order lines against products once

Symptom: Placing orders took the lines out of the requests twice, typed them twice and looked up their products twice.
Evidence: The totals of the requests and the lines of the new orders each started from the parsed requests. In a local run 72,000 product rows and 270,000 account rows were read for tables of 18,000 and 90,000.
Fix: The checked lines are kept, and both read them. Price audits and order messages use the same lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 944 -> 872 s, shuffle 0.63 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 2.09 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 230 -> 162 MB; at 6 GB of input CPU 2365 -> 1880 s, shuffle 9.58 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 34.38 -> 11.89 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 306 -> 193 MB; with hot keys, at 1 GB of input CPU 952 -> 755 s, shuffle 0.63 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 2.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 230 -> 162 MB.

@@ -45,7 +45,8 @@ def _order_requests(store: Store) -> tuple[DataFrame, DataFrame]:
     lines = lines.withColumn(
         "line_ok", F.col("prod_found") & F.col("product_name").isNotNull() & F.col("product_price").isNotNull()
         & F.col("quantity").isNotNull())
-    lines = lines.withColumn("total_price", F.col("product_price") * F.col("quantity"))
+    # Kept, as both the totals of the requests and the lines of the new orders come from them.
+    lines = share(lines.withColumn("total_price", F.col("product_price") * F.col("quantity")))
     per_req = lines.groupBy("seq").agg(
         F.count(F.lit(1)).alias("n_lines"), F.bool_and("line_ok").alias("lines_ok"),
         F.sum("total_price").alias("subtotal"))

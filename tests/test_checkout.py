@@ -69,12 +69,19 @@ def test_no_requests_change_nothing(spark):
     assert [r.id for r in changes.tables["shop_orders"].collect()] == [7]
 
 
-def leaves(df):
-    """The names of the sources that a query reads, kept intermediate results included."""
+def sources(df):
+    """What a query reads: the name and the columns of each source, kept intermediate results included."""
     found = df._jdf.queryExecution().withCachedData().collectLeaves()
-    return {found.apply(i).nodeName() for i in range(found.size())}
+    return [(found.apply(i).nodeName(), found.apply(i).output().mkString(" ")) for i in range(found.size())]
 
 
 def test_orders_are_numbered_once(changes):
     """Outcomes and order headers come from the kept numbered orders alone."""
-    assert leaves(changes.outcomes) == leaves(changes.tables["headers"]) == {"InMemoryRelation"}
+    assert {name for df in (changes.outcomes, changes.tables["headers"]) for name, _ in sources(df)} == {"InMemoryRelation"}
+
+
+def test_lines_are_checked_against_products_once(spark):
+    """The lines of new orders come from the kept checked lines, not from the products again."""
+    _, lines = orders.placed_orders(store_of(spark, [(1, BUYER, body((1, "Tea", 2.5, 4)))]), 0)
+    assert not any("stock#" in columns for _, columns in sources(lines))
+    assert [(r.seq, r.order_id, r.product_id) for r in lines.collect()] == [(1, 1, 1)]
